@@ -1,0 +1,19 @@
+"""Join helpers: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast by :func:`broadcast_if_small`.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a
+    shuffle join (and to adaptive execution, which may still broadcast it at run time).
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large side.
+    """
+    size = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if size <= max_rows else df
