@@ -363,3 +363,129 @@ def jdbc_roundtrip(
     return back.select(
         F.col("color").cast("string"), F.col("total_records").cast("bigint"), F.col("total_count").cast("bigint")
     )
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Accepted fact lines: the count cell trimmed of spaces must be an optional sign and ASCII
+# digits within 32 bits, or blank.
+FACTS_SQL = """
+WITH parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(count_raw), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(count_raw) AS INTEGER) END AS parsed_count
+  FROM mm_rows
+), facts AS (
+  SELECT file_name, line_no, state, color, parsed_count AS "count"
+  FROM parsed WHERE count_raw IS NULL OR trim(count_raw) = '' OR parsed_count IS NOT NULL
+)
+"""
+
+CATEGORY_COUNTS_SQL = "SELECT color, count(*) AS records FROM mm_rows GROUP BY color"
+
+UNKNOWN_STATES_SQL = """
+SELECT state, count(*) AS rows FROM mm_rows
+WHERE state IS NOT NULL AND state NOT IN (SELECT code FROM state_codes)
+GROUP BY state
+"""
+
+STATE_REGION_TOTALS_SQL = FACTS_SQL + """
+SELECT s.region, count(*) AS total_records, CAST(sum(f."count") AS BIGINT) AS total_count,
+       count(DISTINCT f.state) AS states
+FROM facts f LEFT JOIN state_codes s ON f.state = s.code
+GROUP BY s.region
+"""
+
+FACET_TOP5_SQL = FACTS_SQL + """
+, buckets AS (
+  SELECT 'state' AS facet, state AS value, count(*) AS doc_count FROM facts WHERE state IS NOT NULL GROUP BY state
+  UNION ALL
+  SELECT 'color', color, count(*) FROM facts WHERE color IS NOT NULL GROUP BY color
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY facet ORDER BY doc_count DESC, value) AS INTEGER) AS rank FROM buckets
+)
+SELECT facet, value, doc_count, rank FROM ranked WHERE rank <= 5
+"""
+
+KEYWORD_FILTER_FACETS_SQL = FACTS_SQL + """
+, kept AS (SELECT * FROM facts WHERE state = 'CA'),
+buckets AS (SELECT color, count(*) AS doc_count FROM kept WHERE color IS NOT NULL GROUP BY color),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY doc_count DESC, color) AS INTEGER) AS rank FROM buckets)
+SELECT rank, color, doc_count, (SELECT count(*) FROM kept) AS hits FROM ranked WHERE rank <= 5
+"""
+
+TOTALS_SQL = FACTS_SQL + """
+, totals AS (
+  SELECT 'state' AS facet, state AS key, count(*) AS total_records, CAST(sum("count") AS BIGINT) AS total_count,
+         avg("count") AS avg_count FROM facts GROUP BY state
+  UNION ALL
+  SELECT 'color', color, count(*), CAST(sum("count") AS BIGINT), NULL FROM facts GROUP BY color
+)
+"""
+
+RANKED_REPORT_SQL = TOTALS_SQL + """
+, ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY facet ORDER BY total_count DESC NULLS LAST, key ASC NULLS LAST)
+                 AS INTEGER) AS position FROM totals
+)
+SELECT facet, position, key, total_records, total_count,
+       CASE WHEN total_count IS NOT NULL THEN format('{:,}', total_count) END AS total_count_text,
+       CASE WHEN facet = 'state' AND avg_count IS NOT NULL THEN format('{:,.2f}', avg_count) END AS avg_text
+FROM ranked WHERE (facet = 'state' AND position <= 5) OR (facet = 'color' AND position <= 10)
+"""
+
+COLOR_TOTALS_SQL = TOTALS_SQL + """
+SELECT key AS color, total_records, total_count FROM totals WHERE facet = 'color'
+"""
+
+STATE_TOTALS_SQL = TOTALS_SQL + """
+SELECT key AS state, total_records, total_count, avg_count FROM totals WHERE facet = 'state'
+"""
+
+FACT_QUALITY_CHECKS_SQL = FACTS_SQL + """
+, c AS (
+  SELECT count(*) AS checked, count(*) FILTER (WHERE state IS NULL) AS ns, count(*) FILTER (WHERE color IS NULL) AS nc,
+         count(*) FILTER (WHERE "count" IS NULL) AS nn,
+         count(*) FILTER (WHERE state IS NOT NULL AND state NOT IN (SELECT code FROM state_codes)) AS bad
+  FROM facts
+)
+SELECT rule, "column", checked, failing, failing = 0 AS passed FROM (
+  SELECT 'not_empty' AS rule, CAST(NULL AS VARCHAR) AS "column", checked,
+         CAST(CASE WHEN checked = 0 THEN 1 ELSE 0 END AS BIGINT) AS failing FROM c
+  UNION ALL SELECT 'not_null', 'state', checked, ns FROM c
+  UNION ALL SELECT 'not_null', 'color', checked, nc FROM c
+  UNION ALL SELECT 'not_null', 'count', checked, nn FROM c
+  UNION ALL SELECT 'allowed_values', 'state', checked, bad FROM c
+)
+"""
+
+DISTINCT_FACTS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM mm_rows),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(count_raw), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(count_raw) AS INTEGER) END AS parsed_count
+  FROM lines
+), facts AS (
+  SELECT file_name, line_no, state, color, parsed_count AS "count"
+  FROM parsed WHERE count_raw IS NULL OR trim(count_raw) = '' OR parsed_count IS NOT NULL
+)
+"""
+
+BATCH_IDEMPOTENT_LOAD_SQL = DISTINCT_FACTS_SQL + """
+SELECT file_name AS batch_id, line_no, state, color, "count" FROM facts
+"""
+
+STATE_TOTALS_MERGE_SQL = DISTINCT_FACTS_SQL + """
+SELECT state, count(*) AS total_records, CAST(sum("count") AS BIGINT) AS total_count,
+       count(DISTINCT file_name) AS batches
+FROM facts GROUP BY state
+"""
+
+PARTITIONED_STATE_WRITE_SQL = FACTS_SQL + """
+SELECT state, count(*) AS rows, CAST(sum("count") AS BIGINT) AS total_count FROM facts GROUP BY state
+"""
+
+OBJECT_STORE_ROUNDTRIP_SQL = "SELECT file_name, line_no, state, color, count_raw FROM mm_rows"
+
+CSV_DROP_FOLDER_SQL = FACTS_SQL + """
+SELECT file_name AS file, state, color, "count" FROM facts
+"""

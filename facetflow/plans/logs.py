@@ -92,3 +92,33 @@ def log_text_search(spark: SparkSession, tables_dir: str, query: str = "gateway
     logs = logs.checkpoint(eager=True)
     hits = search(logs, "message", query, size, [F.desc_nulls_last("ts"), F.asc("host"), F.asc("message")])
     return hits.select("rank", "ts", "host", "service", "message", "score")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+SEVERITY_SQL = """CASE WHEN upper(trim(level)) = 'WARNING' THEN 'WARN'
+     WHEN upper(trim(level)) = 'ERR' THEN 'ERROR' ELSE upper(trim(level)) END"""
+
+LOG_SEVERITY_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, {SEVERITY_SQL} AS severity, count(*) AS records
+FROM app_logs GROUP BY 1, 2
+"""
+
+SERVICE_HEALTH_DAILY_SQL = f"""
+SELECT service, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE {SEVERITY_SQL} = 'ERROR') AS errors,
+       count(*) FILTER (WHERE {SEVERITY_SQL} = 'ERROR') / count(*) AS error_share,
+       avg(latency_ms) AS mean_latency
+FROM app_logs WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+LOG_ERROR_SEARCH_SQL = """
+WITH m AS (
+  SELECT * FROM app_logs
+  WHERE upper(trim(level)) IN ('ERROR', 'ERR')
+    AND ts >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND ts < TIMESTAMPTZ '2024-03-17 00:00:00+00'
+    AND contains(lower(message), 'timeout')
+)
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, host, message) AS INTEGER) AS rank, ts, host, service, level, message
+FROM m ORDER BY ts DESC, host, message LIMIT 100
+"""

@@ -100,3 +100,46 @@ def payment_text_search(spark: SparkSession, tables_dir: str, query: str = "char
     docs = docs.checkpoint(eager=True)
     hits = search(docs, "note", query, size, [F.asc("txn_id")])
     return hits.select("rank", "txn_id", "user_id", "amount", "note", "score")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+# One row per txn_id: earliest received_at, then greatest amount (nulls last), then note
+# ascending (nulls first).
+PAYMENTS_ONCE_SQL = """
+WITH p AS (
+  SELECT * FROM payments
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY received_at, amount DESC NULLS LAST, note ASC NULLS FIRST) = 1
+)
+"""
+
+USER_PROFILE_SQL = PAYMENTS_ONCE_SQL + """
+SELECT user_id, count(*) AS payments, sum(amount) AS total_amount, avg(amount) AS mean_amount,
+       max(amount) AS max_amount, min(ts) AS first_ts, max(ts) AS last_ts
+FROM p GROUP BY user_id
+"""
+
+STREAM_USER_SPEND_SQL = PAYMENTS_ONCE_SQL + """
+SELECT user_id, count(*) AS payments, sum(amount) AS total_amount, max(ts) AS last_ts FROM p GROUP BY user_id
+"""
+
+USER_RISK_SCORE_SQL = PAYMENTS_ONCE_SQL + """
+, s AS (
+  SELECT user_id, count(*) AS payments,
+         avg(CASE WHEN status = 'declined' THEN 1.0 ELSE 0.0 END) AS declined_share,
+         avg(CASE WHEN amount > 200 THEN 1.0 ELSE 0.0 END) AS large_share
+  FROM p GROUP BY user_id
+)
+SELECT user_id, payments, declined_share, large_share, 0.6 * declined_share + 0.4 * large_share AS risk FROM s
+"""
+
+AMOUNT_ZSCORE_OUTLIERS_SQL = PAYMENTS_ONCE_SQL + """
+, a AS (SELECT * FROM p WHERE amount IS NOT NULL),
+s AS (SELECT user_id, avg(amount) AS user_mean, stddev_samp(amount) AS user_sd FROM a GROUP BY user_id),
+z AS (
+  SELECT a.txn_id, a.user_id, a.amount, s.user_mean, s.user_sd,
+         CASE WHEN s.user_sd > 0 THEN (a.amount - s.user_mean) / s.user_sd END AS z
+  FROM a JOIN s USING (user_id)
+)
+SELECT * FROM z WHERE abs(z) > 3
+"""

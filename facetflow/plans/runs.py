@@ -51,3 +51,26 @@ def run_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts(run_kpis(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+RUN_KPIS_SQL = """
+SELECT run_id, pipeline, status, docs_indexed AS documents_indexed,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS indexing_time_seconds,
+       CASE WHEN (epoch_us(ended_at) - epoch_us(started_at)) > 0
+            THEN docs_indexed / ((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) END AS throughput,
+       CASE WHEN docs_total <> 0 THEN docs_failed / docs_total END AS error_rate
+FROM load_runs
+"""
+
+RUN_ALERTS_SQL = "WITH k AS (" + RUN_KPIS_SQL + """)
+SELECT pipeline, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'failed') AS failed_runs,
+       count(*) FILTER (WHERE throughput < 1000) AS slow_runs,
+       count(*) FILTER (WHERE error_rate > 0.05) AS high_error_runs,
+       count(*) FILTER (WHERE status = 'failed') > 2 AS failure_alert,
+       count(*) FILTER (WHERE throughput < 1000) > 0 AS throughput_alert,
+       count(*) FILTER (WHERE error_rate > 0.05) > 0 AS error_alert
+FROM k GROUP BY pipeline
+"""

@@ -77,3 +77,42 @@ def sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly order revenue and its change from the previous month present."""
     out = trend(read_table(spark, tables_dir, "orders"), "o_orderdate", "o_totalprice", "month")
     return out.withColumnRenamed("period", "month")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+SALES_BY_REGION_SQL = """
+SELECT r.r_name AS region, count(*) AS orders, sum(o.o_totalprice) AS revenue
+FROM orders o
+LEFT JOIN customer c ON o.o_custkey = c.c_custkey
+LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
+LEFT JOIN region r ON n.n_regionkey = r.r_regionkey
+GROUP BY r.r_name
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH units AS (
+  SELECT l_partkey AS partkey, sum(l_quantity) AS units FROM lineitem
+  WHERE l_partkey IS NOT NULL GROUP BY l_partkey HAVING sum(l_quantity) IS NOT NULL
+), best AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY units DESC, partkey) AS INTEGER) AS rank FROM units
+)
+SELECT b.rank, b.partkey, p.p_name AS name, b.units FROM best b LEFT JOIN part p ON p.p_partkey = b.partkey
+WHERE b.rank <= 10
+"""
+
+REVENUE_BY_CATEGORY_SQL = """
+SELECT p.p_type AS category, count(*) AS lines, sum(l.l_extendedprice * (1 - l.l_discount)) AS revenue
+FROM lineitem l LEFT JOIN part p ON p.p_partkey = l.l_partkey
+GROUP BY p.p_type
+"""
+
+SALES_TREND_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS month, count(*) AS orders, sum(o_totalprice) AS revenue
+  FROM orders WHERE o_orderdate IS NOT NULL GROUP BY 1
+), w AS (SELECT *, lag(revenue) OVER (ORDER BY month) AS prev_revenue FROM m)
+SELECT month, orders, revenue, prev_revenue, revenue - prev_revenue AS change,
+       CASE WHEN prev_revenue <> 0 THEN (revenue - prev_revenue) / prev_revenue END AS pct_change
+FROM w
+"""
