@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign then ASCII digits only: rejects '12.7', '1e3', '1_000', 'NaN' and non-ASCII digits.
@@ -139,3 +139,33 @@ def json_string(v: Column) -> Column:
 
 def json_boolean(v: Column) -> Column:
     return F.when(is_json_boolean(v), F.try_variant_get(v, "$", "boolean"))
+
+
+def with_json_fields(df: DataFrame, json_text: Column, fields: list[str], prefix: str = "_j") -> DataFrame:
+    """Parse ``json_text`` once and add, per field, its VARIANT value (``{prefix}_{f}``) and
+    JSON type name (``{prefix}t_{f}``), plus the document's own type (``{prefix}t``).
+
+    Types are computed in their own projection so each is evaluated once per row, not
+    once per use.
+    """
+    doc = parse_json(json_text)
+    step = df.withColumn(f"{prefix}_doc", doc)
+    step = step.withColumns({f"{prefix}_{f}": json_field(F.col(f"{prefix}_doc"), f) for f in fields})
+    types = {f"{prefix}t_{f}": json_type(F.col(f"{prefix}_{f}")) for f in fields}
+    types[f"{prefix}t"] = json_type(F.col(f"{prefix}_doc"))
+    return step.withColumns(types)
+
+
+def typed(v: Column, t: Column, kind: str) -> Column:
+    """Value of VARIANT ``v`` whose type name is ``t`` when it is a JSON ``kind``
+    ('integer', 'number', 'string' or 'boolean'); null otherwise."""
+    if kind == "integer":
+        return F.when(t == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    if kind == "number":
+        ok = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
+        return F.when(ok, F.try_variant_get(v, "$", "double"))
+    if kind == "string":
+        return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+    if kind == "boolean":
+        return F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    raise ValueError(kind)

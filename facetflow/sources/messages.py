@@ -72,28 +72,30 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     A reading is a JSON object with a JSON-integer ``id``.  temperature, lat and lon must
     be JSON numbers (else null); ``ts`` is ISO-8601 text or epoch milliseconds (else null).
     """
-    v = P.parse_json(message_text(F.col("value")))
-    with_doc = messages.withColumn("_doc", v)
-    doc = F.col("_doc")
-    device = P.json_bigint(P.json_field(doc, "id"))
-    ts_field = P.json_field(doc, "ts")
+    fields = ["id", "name", "temperature", "ts", "lat", "lon"]
+    j = P.with_json_fields(messages, message_text(F.col("value")), fields)
+    v = lambda f: F.col(f"_j_{f}")
+    t = lambda f: F.col(f"_jt_{f}")
+    device = P.typed(v("id"), t("id"), "integer")
     event_ts = F.coalesce(
-        P.utc_timestamp_text(P.json_string(ts_field)), F.timestamp_millis(P.json_bigint(ts_field))
+        P.utc_timestamp_text(P.typed(v("ts"), t("ts"), "string")),
+        F.timestamp_millis(P.typed(v("ts"), t("ts"), "integer")),
     )
+    doc_type = F.col("_jt")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(doc.isNull(), F.lit("not JSON"))
-        .when(~P.is_json_object(doc), F.lit("not a JSON object"))
+        .when(F.col("_j_doc").isNull(), F.lit("not JSON"))
+        .when(~F.coalesce(doc_type.startswith("OBJECT"), F.lit(False)), F.lit("not a JSON object"))
         .when(device.isNull(), F.lit("id is not a JSON integer"))
     )
-    return with_doc.select(
+    return j.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "key", "value",
         device.alias("device_id"),
-        P.json_string(P.json_field(doc, "name")).alias("name"),
-        P.json_double(P.json_field(doc, "temperature")).alias("temperature"),
+        P.typed(v("name"), t("name"), "string").alias("name"),
+        P.typed(v("temperature"), t("temperature"), "number").alias("temperature"),
         event_ts.alias("event_ts"),
-        P.json_double(P.json_field(doc, "lat")).alias("lat"),
-        P.json_double(P.json_field(doc, "lon")).alias("lon"),
+        P.typed(v("lat"), t("lat"), "number").alias("lat"),
+        P.typed(v("lon"), t("lon"), "number").alias("lon"),
         reason.alias("_reason"),
     )
 
