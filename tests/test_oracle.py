@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, job, sql, scale):
     tables = data_dir(scale)
     assert_same(job(spark, tables), sql, tables)
