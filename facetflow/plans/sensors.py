@@ -190,3 +190,112 @@ def sensor_topic_roundtrip(
     for row in back.groupBy("topic").count().collect():
         log.info("topic %s: %d messages", row["topic"], row["count"])
     return decoded
+
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+# Decoded readings: JSON objects with a JSON-integer id; numbers only for temperature, lat
+# and lon; ts as ISO-8601 text or epoch milliseconds.
+READINGS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", "timestamp" AS broker_ts, "key", "value", decode("value") AS txt FROM sensor_messages
+), j AS (
+  SELECT *, CASE WHEN json_valid(txt) THEN CAST(txt AS JSON) END AS doc FROM m
+), decoded AS (
+  SELECT topic, "partition", "offset", broker_ts, "key", "value",
+    CASE WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) END AS device_id,
+    CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
+    CASE WHEN json_type(doc, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(doc, '$.temperature') AS DOUBLE) END AS temperature,
+    CASE WHEN json_type(doc, '$.ts') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(doc, '$.ts'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+           THEN TRY_CAST(json_extract_string(doc, '$.ts') AS TIMESTAMPTZ)
+         WHEN json_type(doc, '$.ts') IN ('BIGINT', 'UBIGINT') THEN make_timestamptz(CAST(json_extract_string(doc, '$.ts') AS BIGINT) * 1000)
+    END AS event_ts,
+    CASE WHEN json_type(doc, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(doc, '$.lat') AS DOUBLE) END AS lat,
+    CASE WHEN json_type(doc, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(doc, '$.lon') AS DOUBLE) END AS lon
+  FROM j WHERE json_type(doc) = 'OBJECT'
+), readings AS (SELECT * FROM decoded WHERE device_id IS NOT NULL)
+"""
+
+SENSOR_DECODE_QUARANTINE_SQL = READINGS_SQL + """
+SELECT topic, "partition", "offset", broker_ts, device_id, name, temperature, event_ts, lat, lon FROM readings
+"""
+
+DEVICE_STATS_SQL = READINGS_SQL + """
+, latest AS (
+  SELECT device_id, temperature AS latest_temp FROM readings WHERE event_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY event_ts DESC, broker_ts DESC, "offset" DESC) = 1
+), stats AS (
+  SELECT device_id, count(*) AS readings, min(temperature) AS min_temp, avg(temperature) AS mean_temp,
+         max(temperature) AS max_temp, max(event_ts) AS latest_ts
+  FROM readings GROUP BY device_id
+)
+SELECT s.device_id, d.site, s.readings, s.min_temp, s.mean_temp, s.max_temp, s.latest_ts, l.latest_temp
+FROM stats s LEFT JOIN latest l USING (device_id) LEFT JOIN devices d USING (device_id)
+"""
+
+THRESHOLD_ALERTS_SQL = READINGS_SQL + """
+, a AS (
+  SELECT r.topic, r."partition", r."offset", r.device_id, r.event_ts, r.temperature, d.low_c, d.high_c,
+         CASE WHEN r.temperature < d.low_c THEN 'low' WHEN r.temperature > d.high_c THEN 'high' END AS side
+  FROM readings r JOIN devices d USING (device_id) WHERE r.temperature IS NOT NULL
+)
+SELECT * FROM a WHERE side IS NOT NULL
+"""
+
+SENSOR_DAILY_WINDOWS_SQL = READINGS_SQL + """
+SELECT device_id, date_trunc('day', event_ts) AS window_start, date_trunc('day', event_ts) + INTERVAL 1 DAY AS window_end,
+       count(*) AS readings, avg(temperature) AS mean_temp, max(temperature) AS max_temp
+FROM readings WHERE event_ts IS NOT NULL GROUP BY device_id, 2, 3
+"""
+
+SENSOR_SLIDING_WINDOWS_SQL = READINGS_SQL + """
+, w AS (
+  SELECT device_id, temperature,
+         to_timestamp(floor(epoch(event_ts) / 21600) * 21600 - k * 21600) AS window_start
+  FROM readings, range(4) t(k) WHERE event_ts IS NOT NULL
+)
+SELECT device_id, window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS readings,
+       avg(temperature) AS mean_temp, max(temperature) AS max_temp
+FROM w GROUP BY device_id, window_start
+"""
+
+GEO_GRID_SQL = READINGS_SQL + """
+SELECT floor(lat / 10) * 10 AS lat_cell, floor(lon / 10) * 10 AS lon_cell, count(*) AS readings,
+       count(DISTINCT device_id) AS devices, avg(temperature) AS mean_temp
+FROM readings WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_SENSOR_READINGS_SQL = READINGS_SQL + """
+SELECT device_id, count(*) FILTER (WHERE epoch_us(broker_ts) - epoch_us(event_ts) > 3600000000) AS late,
+       count(*) AS readings, max((epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6) AS max_delay_seconds
+FROM readings WHERE event_ts IS NOT NULL GROUP BY device_id
+HAVING count(*) FILTER (WHERE epoch_us(broker_ts) - epoch_us(event_ts) > 3600000000) > 0
+"""
+
+SENSOR_MESSAGE_DEDUP_SQL = READINGS_SQL + """
+SELECT topic, "partition", "offset", device_id, temperature, event_ts,
+       count(*) OVER (PARTITION BY "key", "value") AS copies
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY "key", "value" ORDER BY topic, "partition", "offset") = 1
+"""
+
+DEVICE_LATEST_SQL = READINGS_SQL + """
+SELECT device_id, event_ts, temperature, broker_ts, topic, "partition", "offset",
+       count(*) OVER (PARTITION BY device_id) AS readings
+FROM readings WHERE event_ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY device_id
+                           ORDER BY event_ts DESC, broker_ts DESC, topic DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+TOPIC_MESSAGE_COUNTS_SQL = """
+WITH m AS (SELECT *, decode("value") AS txt FROM sensor_messages),
+k AS (SELECT *, CASE WHEN json_valid(txt) THEN json_type(CAST(txt AS JSON)) = 'OBJECT' ELSE false END AS is_obj FROM m)
+SELECT topic, count(*) AS messages, count(*) FILTER (WHERE is_obj) AS json_objects,
+       count(*) FILTER (WHERE NOT is_obj) AS other, count(DISTINCT "partition") AS partitions,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM k GROUP BY topic
+"""
+
+SENSOR_STREAM_RESUME_SQL = """SELECT topic, "partition", "offset", "key", "value" FROM sensor_messages"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from facetflow.plans import facts, logs, payments, runs, sales
+from facetflow.plans import facts, logs, payments, runs, sales, sensors
 from facetflow.streaming import jobs
 from oracle import assert_same, data_dir
 
@@ -34,6 +34,17 @@ CASES = [
     (jobs.stream_log_severity_counts, logs.LOG_SEVERITY_COUNTS_SQL),
     (logs.service_health_daily, logs.SERVICE_HEALTH_DAILY_SQL),
     (logs.log_error_search, logs.LOG_ERROR_SEARCH_SQL),
+    (sensors.sensor_decode_quarantine, sensors.SENSOR_DECODE_QUARANTINE_SQL),
+    (sensors.device_stats, sensors.DEVICE_STATS_SQL),
+    (sensors.threshold_alerts, sensors.THRESHOLD_ALERTS_SQL),
+    (sensors.sensor_daily_windows, sensors.SENSOR_DAILY_WINDOWS_SQL),
+    (sensors.sensor_sliding_windows, sensors.SENSOR_SLIDING_WINDOWS_SQL),
+    (sensors.geo_grid, sensors.GEO_GRID_SQL),
+    (sensors.late_sensor_readings, sensors.LATE_SENSOR_READINGS_SQL),
+    (sensors.sensor_message_dedup, sensors.SENSOR_MESSAGE_DEDUP_SQL),
+    (sensors.topic_message_counts, sensors.TOPIC_MESSAGE_COUNTS_SQL),
+    (jobs.device_latest_upsert, sensors.DEVICE_LATEST_SQL),
+    (jobs.sensor_stream_resume, sensors.SENSOR_STREAM_RESUME_SQL),
 ]
 
 
