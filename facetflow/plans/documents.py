@@ -98,3 +98,45 @@ def doc_text_search(spark: SparkSession, tables_dir: str, query: str = "late del
     docs = docs.checkpoint(eager=True)
     hits = search(docs, "description", query, size, [F.asc("source_file"), F.asc("line_no")])
     return hits.select("rank", "source_file", "line_no", "score")
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------
+
+# Distinct documents that are JSON objects with a string description, and their terms:
+# maximal runs of Unicode letters and digits, lower-cased.
+DOC_TERMS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (source_file, line_no) source_file, line_no, body FROM index_docs),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM lines),
+docs AS (
+  SELECT source_file, line_no, json_extract_string(doc, '$.description') AS description FROM j
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.description') = 'VARCHAR'
+),
+toks AS (
+  SELECT source_file, line_no, list_transform(regexp_extract_all(description, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS terms
+  FROM docs
+)
+"""
+
+DOC_TERM_FREQUENCIES_SQL = DOC_TERMS_SQL + """
+SELECT source_file, line_no, term, count(*) AS tf FROM (SELECT source_file, line_no, unnest(terms) AS term FROM toks)
+GROUP BY ALL
+"""
+
+DOC_TEXT_SEARCH_SQL = DOC_TERMS_SQL + """
+, q AS (SELECT unnest(['late', 'delivery', 'refund']) AS term),
+stats AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM toks),
+tf AS (
+  SELECT t.source_file, t.line_no, len(t.terms) AS dl, q.term,
+         len(list_filter(t.terms, lambda x: x = q.term)) AS tf
+  FROM toks t, q
+),
+df AS (SELECT term, count(*) FILTER (WHERE tf > 0) AS nt FROM tf GROUP BY term),
+scored AS (
+  SELECT tf.source_file, tf.line_no,
+         sum(CASE WHEN tf.tf > 0 THEN ln(1 + (s.n - df.nt + 0.5) / (df.nt + 0.5)) * tf.tf * 2.2
+                  / (tf.tf + 1.2 * (0.25 + 0.75 * tf.dl / s.avgdl)) ELSE 0 END) AS score
+  FROM tf JOIN df USING (term), stats s GROUP BY tf.source_file, tf.line_no
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, source_file, line_no) AS INTEGER) AS rank, source_file, line_no, score
+FROM scored WHERE score > 0 ORDER BY score DESC, source_file, line_no LIMIT 10
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from facetflow.plans import facts, logs, payments, runs, sales, sensors
+from facetflow.plans import documents, facts, logs, payments, runs, sales, sensors
 from facetflow.streaming import jobs
 from oracle import assert_same, data_dir
 
@@ -45,6 +45,8 @@ CASES = [
     (sensors.topic_message_counts, sensors.TOPIC_MESSAGE_COUNTS_SQL),
     (jobs.device_latest_upsert, sensors.DEVICE_LATEST_SQL),
     (jobs.sensor_stream_resume, sensors.SENSOR_STREAM_RESUME_SQL),
+    (documents.doc_term_frequencies, documents.DOC_TERM_FREQUENCIES_SQL),
+    (documents.doc_text_search, documents.DOC_TEXT_SEARCH_SQL),
 ]
 
 
