@@ -122,3 +122,24 @@ WITH m AS (
 SELECT CAST(row_number() OVER (ORDER BY ts DESC, host, message) AS INTEGER) AS rank, ts, host, service, level, message
 FROM m ORDER BY ts DESC, host, message LIMIT 100
 """
+
+LOG_TEXT_SEARCH_SQL = """
+WITH docs AS (
+  SELECT row_number() OVER () AS rid, ts, host, service, message,
+         list_transform(regexp_extract_all(message, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS terms
+  FROM app_logs
+), q AS (SELECT unnest(['gateway', 'timeout']) AS term),
+stats AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM docs),
+tf AS (SELECT d.rid, len(d.terms) AS dl, q.term, len(list_filter(d.terms, lambda x: x = q.term)) AS tf FROM docs d, q),
+df AS (SELECT term, count(*) FILTER (WHERE tf > 0) AS nt FROM tf GROUP BY term),
+scored AS (
+  SELECT tf.rid,
+         sum(CASE WHEN tf.tf > 0 THEN ln(1 + (s.n - df.nt + 0.5) / (df.nt + 0.5)) * tf.tf * 2.2
+                  / (tf.tf + 1.2 * (0.25 + 0.75 * tf.dl / s.avgdl)) ELSE 0 END) AS score
+  FROM tf JOIN df USING (term), stats s GROUP BY tf.rid
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, ts DESC NULLS LAST, host, message) AS INTEGER) AS rank,
+       ts, host, service, message, score
+FROM scored JOIN docs USING (rid) WHERE score > 0
+ORDER BY score DESC, ts DESC NULLS LAST, host, message LIMIT 20
+"""

@@ -143,3 +143,22 @@ z AS (
 )
 SELECT * FROM z WHERE abs(z) > 3
 """
+
+PAYMENT_TEXT_SEARCH_SQL = PAYMENTS_ONCE_SQL + """
+, docs AS (
+  SELECT txn_id, user_id, amount, note,
+         list_transform(regexp_extract_all(note, '[\\p{L}\\p{N}]+'), lambda t: lower(t)) AS terms
+  FROM p WHERE note IS NOT NULL
+), q AS (SELECT unnest(['chargeback', 'urgent', 'gift']) AS term),
+stats AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM docs),
+tf AS (SELECT d.txn_id, len(d.terms) AS dl, q.term, len(list_filter(d.terms, lambda x: x = q.term)) AS tf FROM docs d, q),
+df AS (SELECT term, count(*) FILTER (WHERE tf > 0) AS nt FROM tf GROUP BY term),
+scored AS (
+  SELECT tf.txn_id,
+         sum(CASE WHEN tf.tf > 0 THEN ln(1 + (s.n - df.nt + 0.5) / (df.nt + 0.5)) * tf.tf * 2.2
+                  / (tf.tf + 1.2 * (0.25 + 0.75 * tf.dl / s.avgdl)) ELSE 0 END) AS score
+  FROM tf JOIN df USING (term), stats s GROUP BY tf.txn_id
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, txn_id) AS INTEGER) AS rank, txn_id, user_id, amount, note, score
+FROM scored JOIN docs USING (txn_id) WHERE score > 0 ORDER BY score DESC, txn_id LIMIT 20
+"""

@@ -47,6 +47,8 @@ CASES = [
     (jobs.sensor_stream_resume, sensors.SENSOR_STREAM_RESUME_SQL),
     (documents.doc_term_frequencies, documents.DOC_TERM_FREQUENCIES_SQL),
     (documents.doc_text_search, documents.DOC_TEXT_SEARCH_SQL),
+    (payments.payment_text_search, payments.PAYMENT_TEXT_SEARCH_SQL),
+    (logs.log_text_search, logs.LOG_TEXT_SEARCH_SQL),
 ]
 
 
