@@ -140,3 +140,78 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, source_file, line_no) AS INTEGER) AS rank, source_file, line_no, score
 FROM scored WHERE score > 0 ORDER BY score DESC, source_file, line_no LIMIT 10
 """
+
+# Six-type conform: per field its JSON type (NULL when absent, 'NULL' for JSON null) and
+# value under the mapping; a present, non-null field whose value does not fit is an error.
+CONFORM_SQL = """
+WITH j AS (
+  SELECT source_file, line_no, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM index_docs
+), f AS (
+  SELECT source_file, line_no, coalesce(json_type(doc) = 'OBJECT', false) AS is_obj,
+    json_type(doc, '$.state') AS t_state, json_extract_string(doc, '$.state') AS s_state,
+    json_type(doc, '$.description') AS t_description, json_extract_string(doc, '$.description') AS s_description,
+    json_type(doc, '$.count') AS t_count, json_extract_string(doc, '$.count') AS s_count,
+    json_type(doc, '$.avg_value') AS t_avg_value, json_extract_string(doc, '$.avg_value') AS s_avg_value,
+    json_type(doc, '$.created_at') AS t_created_at, json_extract_string(doc, '$.created_at') AS s_created_at,
+    json_type(doc, '$.is_active') AS t_is_active, json_extract_string(doc, '$.is_active') AS s_is_active
+  FROM j
+), v AS (
+  SELECT *,
+    CASE WHEN t_state = 'VARCHAR' THEN s_state END AS v_state,
+    CASE WHEN t_description = 'VARCHAR' THEN s_description END AS v_description,
+    CASE WHEN t_count IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s_count AS INTEGER)
+         WHEN t_count = 'VARCHAR' AND regexp_full_match(trim(s_count), '[+-]?[0-9]+') THEN TRY_CAST(trim(s_count) AS INTEGER)
+    END AS v_count,
+    CASE WHEN t_avg_value IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s_avg_value AS DOUBLE)
+         WHEN t_avg_value = 'VARCHAR' AND regexp_full_match(trim(s_avg_value), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(trim(s_avg_value) AS DOUBLE)
+    END AS v_avg_value,
+    CASE WHEN t_created_at = 'VARCHAR' AND regexp_full_match(s_created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN TRY_CAST(s_created_at || 'T00:00:00Z' AS TIMESTAMPTZ)
+         WHEN t_created_at = 'VARCHAR'
+              AND regexp_full_match(s_created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?')
+           THEN TRY_CAST(CASE WHEN regexp_matches(s_created_at, '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN s_created_at
+                              ELSE s_created_at || 'Z' END AS TIMESTAMPTZ)
+         WHEN t_created_at = 'VARCHAR' AND regexp_full_match(s_created_at, '[0-9]+')
+           THEN make_timestamptz(TRY_CAST(s_created_at AS BIGINT) * 1000)
+         WHEN t_created_at IN ('BIGINT', 'UBIGINT') THEN make_timestamptz(TRY_CAST(s_created_at AS BIGINT) * 1000)
+    END AS v_created_at,
+    CASE WHEN t_is_active = 'BOOLEAN' THEN CAST(s_is_active AS BOOLEAN)
+         WHEN t_is_active = 'VARCHAR' AND s_is_active IN ('true', 'false') THEN CAST(s_is_active AS BOOLEAN)
+    END AS v_is_active
+  FROM f
+), conformed AS (
+  SELECT source_file, line_no,
+    CASE WHEN is_obj THEN v_state END AS state, CASE WHEN is_obj THEN v_description END AS description,
+    CASE WHEN is_obj THEN v_count END AS "count", CASE WHEN is_obj THEN v_avg_value END AS avg_value,
+    CASE WHEN is_obj THEN v_created_at END AS created_at, CASE WHEN is_obj THEN v_is_active END AS is_active,
+    CASE WHEN NOT is_obj THEN ['_json'] ELSE list_filter([
+      CASE WHEN coalesce(t_state, 'NULL') <> 'NULL' AND v_state IS NULL THEN 'state' END,
+      CASE WHEN coalesce(t_description, 'NULL') <> 'NULL' AND v_description IS NULL THEN 'description' END,
+      CASE WHEN coalesce(t_count, 'NULL') <> 'NULL' AND v_count IS NULL THEN 'count' END,
+      CASE WHEN coalesce(t_avg_value, 'NULL') <> 'NULL' AND v_avg_value IS NULL THEN 'avg_value' END,
+      CASE WHEN coalesce(t_created_at, 'NULL') <> 'NULL' AND v_created_at IS NULL THEN 'created_at' END,
+      CASE WHEN coalesce(t_is_active, 'NULL') <> 'NULL' AND v_is_active IS NULL THEN 'is_active' END
+    ], lambda e: e IS NOT NULL) END AS errors
+  FROM v
+)
+"""
+
+CONFORM_SIX_TYPE_DOCS_SQL = CONFORM_SQL + "SELECT * FROM conformed"
+
+DOC_REJECT_SUMMARY_SQL = CONFORM_SQL + """
+, labels AS (
+  SELECT unnest(CASE WHEN len(errors) = 0 THEN ['none'] ELSE list_distinct(errors) END) AS error FROM conformed
+)
+SELECT error, count(*) AS rows, count(*) / (SELECT count(*) FROM conformed) AS share FROM labels GROUP BY error
+"""
+
+SIX_TYPE_INDEX_LOAD_SQL = CONFORM_SQL + """
+, t AS (SELECT * FROM conformed WHERE len(errors) = 0),
+b AS (
+  SELECT 'state' AS facet, state AS value, count(*) AS doc_count FROM t WHERE state IS NOT NULL GROUP BY state
+  UNION ALL
+  SELECT 'is_active', CAST(is_active AS VARCHAR), count(*) FROM t WHERE is_active IS NOT NULL GROUP BY is_active
+), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY facet ORDER BY doc_count DESC, value) AS INTEGER) AS rank FROM b)
+SELECT facet, rank, value, doc_count, (SELECT count(*) FROM t) AS table_rows FROM r WHERE rank <= 10
+"""

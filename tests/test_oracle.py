@@ -49,6 +49,9 @@ CASES = [
     (documents.doc_text_search, documents.DOC_TEXT_SEARCH_SQL),
     (payments.payment_text_search, payments.PAYMENT_TEXT_SEARCH_SQL),
     (logs.log_text_search, logs.LOG_TEXT_SEARCH_SQL),
+    (documents.conform_six_type_docs, documents.CONFORM_SIX_TYPE_DOCS_SQL),
+    (documents.doc_reject_summary, documents.DOC_REJECT_SUMMARY_SQL),
+    (documents.six_type_index_load, documents.SIX_TYPE_INDEX_LOAD_SQL),
 ]
 
 
