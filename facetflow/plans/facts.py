@@ -489,3 +489,16 @@ OBJECT_STORE_ROUNDTRIP_SQL = "SELECT file_name, line_no, state, color, count_raw
 CSV_DROP_FOLDER_SQL = FACTS_SQL + """
 SELECT file_name AS file, state, color, "count" FROM facts
 """
+
+BULK_NDJSON_EXPORT_SQL = FACTS_SQL + """
+SELECT '{"index":{"_index":"mm_dataset"}}' AS action,
+       CAST(json_object('state', state, 'color', color, 'count', "count") AS VARCHAR) AS source
+FROM facts
+"""
+
+VERIFY_PUBLISHED_SQL = TOTALS_SQL + """
+SELECT facet, count(*) AS documents,
+       list(key ORDER BY total_count DESC NULLS LAST, key ASC NULLS LAST)[1:3] AS top3,
+       CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS extra, true AS matches
+FROM totals GROUP BY facet
+"""

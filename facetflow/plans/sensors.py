@@ -299,3 +299,27 @@ FROM k GROUP BY topic
 """
 
 SENSOR_STREAM_RESUME_SQL = """SELECT topic, "partition", "offset", "key", "value" FROM sensor_messages"""
+
+# Streaming daily windows: only windows whose end is at or before the final watermark
+# (greatest event time minus one hour) are emitted.
+SENSOR_STREAM_DAILY_WINDOWS_SQL = READINGS_SQL + """
+, w AS (
+  SELECT device_id, date_trunc('day', event_ts) AS window_start, date_trunc('day', event_ts) + INTERVAL 1 DAY AS window_end,
+         count(*) AS readings, avg(temperature) AS mean_temp, max(temperature) AS max_temp
+  FROM readings WHERE event_ts IS NOT NULL GROUP BY device_id, 2, 3
+)
+SELECT * FROM w WHERE window_end <= (SELECT max(event_ts) - INTERVAL 1 HOUR FROM readings)
+"""
+
+SENSOR_TOPIC_ROUNDTRIP_SQL = """
+WITH m AS (SELECT topic, "partition", "offset", decode("value") AS txt FROM sensor_messages),
+j AS (SELECT *, CASE WHEN json_valid(txt) THEN CAST(txt AS JSON) END AS doc FROM m),
+o AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_obj FROM j)
+SELECT topic, "partition", "offset",
+  CASE WHEN is_obj AND json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, '$.id') AS BIGINT) END AS id,
+  CASE WHEN is_obj AND json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
+  CASE WHEN is_obj AND json_type(doc, '$.temperature') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(doc, '$.temperature') AS DOUBLE) END AS temperature,
+  NOT is_obj AS malformed
+FROM o
+"""

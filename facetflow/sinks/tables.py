@@ -145,7 +145,7 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (it holds at most the chunk size of documents) and its lines
     are paired in order, so pairing never depends on how lines are split into tasks.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = F.filter(F.split(F.col("value"), "\n"), lambda x: x != "")
     pairs = F.transform(
         F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),

@@ -52,6 +52,10 @@ CASES = [
     (documents.conform_six_type_docs, documents.CONFORM_SIX_TYPE_DOCS_SQL),
     (documents.doc_reject_summary, documents.DOC_REJECT_SUMMARY_SQL),
     (documents.six_type_index_load, documents.SIX_TYPE_INDEX_LOAD_SQL),
+    (jobs.sensor_stream_daily_windows, sensors.SENSOR_STREAM_DAILY_WINDOWS_SQL),
+    (sensors.sensor_topic_roundtrip, sensors.SENSOR_TOPIC_ROUNDTRIP_SQL),
+    (facts.bulk_ndjson_export, facts.BULK_NDJSON_EXPORT_SQL),
+    (facts.verify_published, facts.VERIFY_PUBLISHED_SQL),
 ]
 
 

@@ -207,3 +207,21 @@ def test_stream_totals_survive_restart(spark, tmp_path):
     batch = totals(accepted_facts(spark.read.parquet(landing)), "state", "count")
     key = lambda df: sorted(tuple(r) for r in df.select("state", "total_records", "total_count", "avg_count").collect())
     assert key(out) == key(batch) == key(again)
+
+
+def test_bulk_export_chunks(spark, tmp_path):
+    import glob
+    import json
+
+    from facetflow.sinks.tables import bulk_actions, export_bulk, read_bulk
+
+    rows = accepted_facts(lines_df(spark, CLEAN * 5))
+    path = str(tmp_path / "bulk")
+    export_bulk(bulk_actions(rows, "mm_dataset", ["state", "color", "count"]), path, chunk_size=4)
+    for f in glob.glob(path + "/part-*"):
+        lines = open(f, encoding="utf-8").read().splitlines()
+        assert len(lines) <= 8 and len(lines) % 2 == 0
+    back = read_bulk(spark, path).collect()
+    assert {r.action for r in back} == {'{"index":{"_index":"mm_dataset"}}'}
+    decoded = Counter((d["state"], d["color"], d["count"]) for d in (json.loads(r.source) for r in back))
+    assert decoded == Counter((s, c, int(n)) for s, c, n in CLEAN * 5)
