@@ -142,7 +142,21 @@ def state_color_refresh(spark: SparkSession, tables_dir: str, processed_at=None,
 def ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 5 states and top 10 colours by total count, numbered, with report text."""
     result = state_color_totals(facts(spark, tables_dir))
-    return leaderboard(result, "state", 5).unionByName(leaderboard(result, "color", 10))
+    return report_rows(result, {"state": 5, "color": 10})
+
+
+def report_rows(ranked: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Report text for the first ``sizes[facet]`` ranked rows of each facet, from one pass
+    over already ranked totals."""
+    keep = None
+    for facet, k in sizes.items():
+        cond = (F.col("facet") == facet) & (F.col("rank") <= k)
+        keep = cond if keep is None else keep | cond
+    avg_text = F.when(F.col("facet") == "state", two_decimals(F.col("avg_count")))
+    return ranked.where(keep).select(
+        "facet", F.col("rank").alias("position"), "key", "total_records", "total_count",
+        thousands(F.col("total_count")).alias("total_count_text"), avg_text.alias("avg_text"),
+    )
 
 
 def verify_published(spark: SparkSession, tables_dir: str) -> DataFrame:
