@@ -409,7 +409,7 @@ FROM facts f LEFT JOIN state_codes s ON f.state = s.code
 GROUP BY s.region
 """
 
-FACET_TOP5_SQL = FACTS_SQL + """
+TYPED_FACETS_SQL = FACTS_SQL + """
 , buckets AS (
   SELECT 'state' AS facet, state AS value, count(*) AS doc_count FROM facts WHERE state IS NOT NULL GROUP BY state
   UNION ALL

@@ -64,7 +64,7 @@ def json_kind(v):
 
 
 def merge_kinds(kinds):
-    """The contract's rule: narrowest of boolean, bigint, double, string holding every value."""
+    """The mapping rule: narrowest of boolean, bigint, double, string holding every value."""
     kinds = [k for k in kinds if k is not None]
     if not kinds:
         return "string"

@@ -7,7 +7,7 @@ from facetflow.streaming import jobs
 from oracle import assert_same, data_dir
 
 CASES = [
-    (facts.typed_index_facets, facts.FACET_TOP5_SQL),
+    (facts.typed_index_facets, facts.TYPED_FACETS_SQL),
     (facts.ranked_report, facts.RANKED_REPORT_SQL),
     (facts.keyword_filter_facets, facts.KEYWORD_FILTER_FACETS_SQL),
     (facts.category_counts, facts.CATEGORY_COUNTS_SQL),
