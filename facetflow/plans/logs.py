@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from facetflow.functions.parsing import utc_day
 from facetflow.operators.rank import ranked_top_k
 from facetflow.operators.search import search
-from facetflow.session import checkpoint_dir
 from facetflow.sources.tables import read_table
 
 LOGS = "app_logs"
@@ -87,9 +86,9 @@ def log_error_search(
 
 def log_text_search(spark: SparkSession, tables_dir: str, query: str = "gateway timeout", size: int = 20) -> DataFrame:
     """BM25 search over log messages, every record a document."""
+    # Two passes (statistics, then scores) over the columnar table; copying it first would
+    # cost more than reading the message column twice.
     logs = app_logs(spark, tables_dir).select("ts", "host", "service", "message")
-    checkpoint_dir(spark)
-    logs = logs.checkpoint(eager=True)
     hits = search(logs, "message", query, size, [F.desc_nulls_last("ts"), F.asc("host"), F.asc("message")])
     return hits.select("rank", "ts", "host", "service", "message", "score")
 

@@ -55,14 +55,16 @@ def replace(df: DataFrame, path: str, name: str = "replace") -> int:
     return int(obs.get.get("rows", 0))
 
 
-def load_batches(df: DataFrame, path: str, batch_col: str = "batch_id") -> DataFrame:
+def load_batches(df: DataFrame, path: str, batch_col: str = "batch_id", writers: int = 4) -> DataFrame:
     """Write rows laid out by ``batch_col``, replacing only the batches present in ``df``.
 
     Dynamic partition overwrite: loading a batch again replaces its folder, so a reload
-    never adds rows.  Returns rows written per batch, read back from the table.
+    never adds rows.  Each batch is spread over ``writers`` tasks, so one very large batch
+    is still written in parallel.  Returns rows written per batch, read back from the table.
     """
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers))
     (
-        df.repartition(batch_col)
+        df.repartition(F.col(batch_col), spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
