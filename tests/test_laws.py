@@ -132,3 +132,30 @@ def test_alert_stream_equals_batch(spark, tmp_path):
     batch = sensors.threshold_alerts(spark, tables)
     cols = sensors.ALERT_COLUMNS
     assert Counter(map(tuple, out.select(*cols).collect())) == Counter(map(tuple, batch.select(*cols).collect()))
+
+
+def test_match_state_hits(spark):
+    from facetflow.plans import facts
+
+    tables = data_dir(SCALE)
+    out = facts.match_state(spark, tables).collect()
+    hits = facts.facts(spark, tables).where(F.col("state") == "CA").count()
+    assert len(out) == min(10, hits) and all(r.state == "CA" and r.total_hits == hits for r in out)
+
+
+def test_resume_reads_only_new_messages(spark, tmp_path):
+    from facetflow.sources.messages import MESSAGE_SCHEMA
+    from facetflow.sources.tables import table_path
+    from facetflow.streaming.jobs import copy_topic
+
+    tables = data_dir(SCALE)
+    msgs = spark.read.parquet(table_path(tables, "sensor_messages"))
+    topic, sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "copy"), str(tmp_path / "ckpt")
+    msgs.where(F.col("partition") < 3).write.parquet(topic)
+    first = copy_topic(spark, table_stream(spark, topic, MESSAGE_SCHEMA), sink, ckpt).count()
+    again = copy_topic(spark, table_stream(spark, topic, MESSAGE_SCHEMA), sink, ckpt).count()
+    msgs.where(F.col("partition") >= 3).write.mode("append").parquet(topic)
+    final = copy_topic(spark, table_stream(spark, topic, MESSAGE_SCHEMA), sink, ckpt)
+    assert first == again
+    key = ["topic", "partition", "offset"]
+    assert final.count() == msgs.count() and final.select(*key).distinct().count() == msgs.select(*key).distinct().count()
