@@ -149,8 +149,8 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     lines = F.filter(F.split(F.col("value"), "\n"), lambda x: x != "")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
-        lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("source")),
-    )
-    return files.where(F.size(lines) > 1).select(F.explode(pairs).alias("d")).select("d.action", "d.source")
+    # Even lines are actions, odd lines their sources; each file is split a fixed number of times.
+    actions = F.filter(lines, lambda x, i: i % 2 == 0)
+    sources = F.filter(lines, lambda x, i: i % 2 == 1)
+    pairs = F.arrays_zip(actions.alias("action"), sources.alias("source"))
+    return files.select(F.explode(pairs).alias("d")).where(F.col("d.source").isNotNull()).select("d.action", "d.source")
