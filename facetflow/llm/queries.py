@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import exact_dedup, near_dedup, packing, token_files
+from facetflow.llm import exact_dedup, near_dedup, packing, span_dedup, token_files
 from facetflow.session import workspace
 from facetflow.sources.tables import read_table
 
@@ -28,6 +28,12 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, tables, "documents"))
 
 
+def repeats_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts and checksum of every document without the passages that earlier documents have."""
+    kept = span_dedup.remove_repeats(read_table(spark, tables, "documents"), length=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents as token-id files, read them back, and give each document's place and checksum."""
     path = f"{workspace(spark, 'token-files')}/ids"
