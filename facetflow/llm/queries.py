@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import exact_dedup, near_dedup, packing, span_dedup, token_files
+from facetflow.llm import decontamination, exact_dedup, near_dedup, packing, secret_scan, span_dedup, token_files
 from facetflow.session import workspace
 from facetflow.sources.tables import read_table
 
@@ -46,3 +46,16 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 2048 tokens."""
     pieces = packing.pack(read_table(spark, tables, "documents"), tokenizer_definition("byte_bpe_50k.json"), 1, 2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts of the known kinds, their checksum, and all spans."""
+    found = secret_scan.find_secrets(read_table(spark, tables, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    counts = [F.size(secret_scan.of_kind(F.col("secrets"), k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(known), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return decontamination.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
