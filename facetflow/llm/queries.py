@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontamination, exact_dedup, near_dedup, packing, secret_scan, span_dedup, token_files
+from facetflow.llm import decontamination, exact_dedup, language_id, near_dedup, packing, personal_data, secret_scan, span_dedup, token_files, toxicity
+from facetflow.llm.storage import Scratch
 from facetflow.session import workspace
 from facetflow.sources.tables import read_table
 
@@ -59,3 +60,27 @@ def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and the place."""
     return decontamination.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def personal_data_found(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: counts of the known kinds, their checksum, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    known = F.filter("entities", lambda s: s["kind"] != "context")
+    counts = [F.size(secret_scan.of_kind(F.col("entities"), k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(known), 256).alias("base_sha256"), secret_scan.listed(F.col("entities")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; the rest is held out."""
+    docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, tables, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "sentence")
+
+
+def languages_found(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them; the rest is held out."""
+    docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    languages = language_id.train(docs.where(~held_out), Scratch(spark, "language-id"))
+    found = language_id.identify(docs, languages)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits")
