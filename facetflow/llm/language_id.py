@@ -111,13 +111,26 @@ class CharacterModel:
         return -np.log2(chance)
 
 
-@dataclass
 class Languages:
     """A model for each language, and the bits per letter above which a text is rejected."""
 
-    names: list[str]
-    models: list[CharacterModel]
-    limits: dict[str, float]
+    def __init__(self, names: list[str], models: list[CharacterModel]):
+        self.names, self.models = names, models
+        self.limits: dict[str, float] = {}
+        # what each model needs for every group that any of them knows, so that one search serves all
+        self.groups = np.unique(np.concatenate([m.levels[-1].groups for m in models])) if models else np.zeros(0, np.int64)
+        self.needs = self._from_models(self.groups)
+
+    def _from_models(self, packed: np.ndarray) -> np.ndarray:
+        return np.array([m.bits(packed) for m in self.models], np.float32).reshape(len(self.models), len(packed)).T
+
+    def bits(self, packed: np.ndarray) -> np.ndarray:
+        """Bits that each letter needs (rows) in each language (columns)."""
+        at = np.minimum(np.searchsorted(self.groups, packed), len(self.groups) - 1)
+        needs, new = self.needs[at], self.groups[at] != packed
+        if new.any():
+            needs[new] = self._from_models(packed[new])
+        return needs
 
 
 def train(docs: DataFrame, scratch: Scratch) -> Languages:
@@ -127,7 +140,7 @@ def train(docs: DataFrame, scratch: Scratch) -> Languages:
     table = kept.select("lang", "letters", "n").orderBy("lang", "letters").toArrow().to_pandas()
     names = sorted(table["lang"].unique())
     models = [CharacterModel(g["letters"].to_numpy(), g["n"].to_numpy()) for _, g in table.groupby("lang", sort=True)]
-    languages = Languages(names, models, {})
+    languages = Languages(names, models)
     own = identify(docs.where("lang is not null"), languages, keep=("lang",)).where("lang = lang_pred")
     limits = own.groupBy("lang").agg(F.percentile_approx("bits", 0.999, 10_000).alias("bits")).collect()
     languages.limits = {r.lang: r.bits * TOLERANCE for r in limits}
@@ -141,17 +154,16 @@ def identify(docs: DataFrame, languages: Languages, keep: tuple[str, ...] = ("do
     the whole text.  A text that is null or has no letter is ``und`` with score 0 and
     rejected.  Ties go to the first language by name; without any model all is ``und``.
     """
-    names, models, limits = languages.names, languages.models, languages.limits
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, places = shared.value, {}
-        needed, filled = np.zeros((1 << 16, len(models) + 1)), 0
+        names, limits, places = shared.value.names, shared.value.limits, {}
+        needed, filled = np.zeros((1 << 16, len(names) + 1)), 0
         for batch in batches:
             found = []
             for text in batch.column(len(keep)):
-                words = LETTERS(text.as_py().lower()) if text.is_valid and models else []
+                words = LETTERS(text.as_py().lower()) if text.is_valid and names else []
                 if not words:
                     found.append((UNKNOWN, 0.0, None, True))
                     continue
@@ -162,8 +174,7 @@ def identify(docs: DataFrame, languages: Languages, keep: tuple[str, ...] = ("do
                     while filled + len(new) > len(needed):
                         needed = np.concatenate((needed, np.zeros_like(needed)))
                     packed, first = letter_groups(new)
-                    for i, model in enumerate(models):
-                        needed[filled : filled + len(new), i] = np.add.reduceat(model.bits(packed), first)
+                    needed[filled : filled + len(new), :-1] = np.add.reduceat(shared.value.bits(packed), first, axis=0)
                     needed[filled : filled + len(new), -1] = np.diff(np.append(first, len(packed)))
                     places.update(zip(new, range(filled, filled + len(new))))
                     filled += len(new)
