@@ -26,7 +26,7 @@ BITS = 12  # a letter's code; codes above it are folded
 #: are counted; the bound is on what is sent to every task (about 100 bytes a group).
 CAPACITY = 200_000
 #: A text is rejected above this share of the bits per letter that 999 in 1000 training texts need.
-TOLERANCE = 1.25
+TOLERANCE = 1.5
 #: Distinct words a worker remembers.
 REMEMBERED = 1_000_000
 LETTERS = re.compile(r"[^\W\d_]+").findall
