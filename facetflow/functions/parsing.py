@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign then ASCII digits only: rejects '12.7', '1e3', '1_000', 'NaN' and non-ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO-8601 date and time with optional fraction and optional 'Z' or numeric offset.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
-EPOCH_MILLIS_TEXT = r"^[0-9]+$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+EPOCH_MILLIS_TEXT = r"^[0-9]+\z"
 
 
 def int32_text(text: Column) -> Column:
@@ -82,8 +82,20 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """Text to VARIANT; null for malformed JSON."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; null unless the whole text is one JSON value.
+
+    The parser stops after the first value.  Text after it breaks an enclosing array or an
+    enclosing object, so both have to parse.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def epoch_millis(millis: Column) -> Column:
+    """Epoch milliseconds to a timestamp; null beyond the range of timestamps."""
+    limit = (2**63 - 1) // 1000
+    return F.when(millis.between(-limit, limit), F.timestamp_millis(millis))
 
 
 def json_type(v: Column) -> Column:

@@ -61,7 +61,7 @@ def coerce_field(v: Column, kind: str) -> Column:
         millis = F.coalesce(
             P.json_bigint(v), F.when(text.rlike(P.EPOCH_MILLIS_TEXT), text.try_cast("bigint"))
         )
-        return F.coalesce(P.utc_date_text(text), P.utc_timestamp_text(text), F.timestamp_millis(millis))
+        return F.coalesce(P.utc_date_text(text), P.utc_timestamp_text(text), P.epoch_millis(millis))
     if kind == "boolean":
         return F.coalesce(P.json_boolean(v), F.when(text == "true", True).when(text == "false", False))
     raise ValueError(f"unknown mapping type {kind!r}")
@@ -89,10 +89,9 @@ def conform(
     return parsed.select(*keep, *fields, errors.alias("errors"))
 
 
-# Spark VARIANT type names -> mapping type names.  DECIMAL(p,0) only arises for integers
-# beyond 64 bits, which fit neither bigint nor the double rule, so they read as string.
+# Spark VARIANT type names -> mapping type names.  Integers within 64 bits are BIGINT; every
+# DECIMAL is another number, also one like 2.0 that loses its trailing zeros.
 _TYPE_REWRITES = [
-    (r"DECIMAL\(\d+,0\)", "string"),
     (r"DECIMAL\(\d+,\d+\)", "double"),
     (r"\bDOUBLE\b", "double"),
     (r"\bFLOAT\b", "double"),

@@ -13,7 +13,6 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetflow.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ def run_checks(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     data = df
     for r in rules:
         if r.lookup is not None:
-            allowed = broadcast_if_small(r.lookup)
+            allowed = r.lookup
             data = data.join(allowed, data[r.column] == allowed[r.lookup_key], "left")
     aggs = [F.count(F.lit(1)).alias("checked")] + [
         r.failing().cast("bigint").alias(f"f{i}") for i, r in enumerate(rules)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.functions import parsing as P
+from facetflow.functions.parsing import is_json_object, json_field, json_string, parse_json
 from facetflow.operators.aggregate import facets
 from facetflow.operators.mapping import SIX_TYPE_MAPPING, conform, infer_mapping, mapping_schema
 from facetflow.operators.search import search, term_frequencies
+from facetflow.operators.rank import ranked_top_k
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import append, ensure_table
 from facetflow.sources.tables import read_table
@@ -75,6 +77,16 @@ def infer_doc_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer_mapping(raw_docs(spark, tables_dir), "body")
 
 
+def doc_tag_facets(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
+    """The tags found in most documents; a tag counts once per document, a repeated line not again."""
+    docs = raw_docs(spark, tables_dir).dropDuplicates(["source_file", "line_no"]).select(parse_json(F.col("body")).alias("doc"))
+    tags = F.try_variant_get(json_field(F.col("doc"), "tags"), "$", "array<variant>")
+    texts = F.array_distinct(F.array_compact(F.transform(tags, json_string)))
+    counts = docs.where(is_json_object(F.col("doc"))).select(F.explode(texts).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("doc_count"))
+    best = ranked_top_k(counts, [F.desc("doc_count"), F.asc("tag")], size, name="rank")
+    return best.select(F.col("rank").cast("int").alias("rank"), "tag", "doc_count")
+
+
 def described_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct documents (one per source_file, line_no) that are JSON objects with a
     string description."""

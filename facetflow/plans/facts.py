@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetflow.functions.formatting import thousands, two_decimals
-from facetflow.operators.aggregate import count_by, facets, totals, totals_by_each
-from facetflow.operators.joins import broadcast_if_small
-from facetflow.operators.merge import read_upserted, upsert
+from facetflow.operators.aggregate import count_by, distinct_counts, facets, totals, totals_by_each
 from facetflow.operators.quality import enforce, run_checks, not_empty, not_null, in_table
 from facetflow.operators.rank import rank_within, ranked_top_k
 from facetflow.operators.typed import FACT_SCHEMA, accepted_facts, describe_schema, parse_fact_lines
@@ -28,6 +26,7 @@ from facetflow.sinks.tables import (
     ensure_table,
     export_bulk,
     load_batches,
+    read_batches,
     read_bulk,
     read_jdbc,
     replace,
@@ -121,21 +120,21 @@ def leaderboard(totals_df: DataFrame, facet: str, k: int) -> DataFrame:
 
 def state_color_refresh(spark: SparkSession, tables_dir: str, processed_at=None, target: str | None = None) -> DataFrame:
     """Read fact lines, total them per state and per colour, replace the two published
-    tables, verify them and log a report.  Returns the totals of this run."""
+    tables, verify them and print a report.  Returns the totals of this run."""
     lines = fact_lines(spark, tables_dir)
-    log.info("input schema: %s", describe_schema(lines))
+    print("columns:", *[f"{name} {kind}" for _, name, kind in describe_schema(lines)])
     seen = Observation("fact_lines")
     parsed = parse_fact_lines(lines).observe(
         seen, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_accepted")).alias("rejected")
     )
     checkpoint_dir(spark)
     result = state_color_totals(parsed.where("_accepted"), processed_at).checkpoint(eager=True)
-    log.info("input lines %s, rejected %s", seen.get.get("lines"), seen.get.get("rejected"))
+    print("lines:", seen.get.get("lines"), "rejected:", seen.get.get("rejected"))
     paths = publish_totals(spark, result, target or workspace(spark, "state_color_refresh"))
     verify_tables(spark, paths)
     for facet, k in (("state", 5), ("color", 10)):
         for row in leaderboard(result, facet, k).collect():
-            log.info("%s #%d %s: %s", facet, row["position"], row["key"], row["total_count_text"])
+            print(f"{facet} {row['position']}. {row['key']}: {row['total_count_text']}")
     return result
 
 
@@ -164,7 +163,7 @@ def verify_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = workspace(spark, "verify_published")
     state_color_refresh(spark, tables_dir, target=target)
     paths = {"state": f"{target}/state_totals", "color": f"{target}/color_totals"}
-    fresh = totals_by_each(facts(spark, tables_dir), ["state", "color"], "count")
+    fresh = totals_by_each(facts(spark, tables_dir), ["state", "color"], "count").checkpoint(eager=True)
     return verify_tables(spark, paths, fresh)
 
 
@@ -226,7 +225,7 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-null state values that are not exactly an allowed code, with occurrences."""
-    codes = broadcast_if_small(read_table(spark, tables_dir, STATE_CODES).select("code"))
+    codes = read_table(spark, tables_dir, STATE_CODES).select("code")
     lines = fact_lines(spark, tables_dir).where(F.col("state").isNotNull())
     unknown = lines.join(codes, lines["state"] == codes["code"], "left_anti")
     return count_by(unknown, "state", name="rows")
@@ -234,7 +233,7 @@ def unknown_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per census region of the exact state code; unknown and null states in a null region."""
-    codes = broadcast_if_small(read_table(spark, tables_dir, STATE_CODES).select("code", "region"))
+    codes = read_table(spark, tables_dir, STATE_CODES).select("code", "region")
     rows = facts(spark, tables_dir)
     joined = rows.join(codes, rows["state"] == codes["code"], "left")
     return joined.groupBy("region").agg(
@@ -255,6 +254,13 @@ def fact_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def state_color_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct states and of distinct colours, null counted as a value."""
+    counts = distinct_counts(facts(spark, tables_dir), ["state", "color"])
+    pairs = F.array(*[F.struct(F.lit(k).alias("facet"), F.col(k).alias("distinct_values")) for k in ("state", "color")])
+    return counts.select(F.inline(pairs))
+
+
 # --- repeatable loads -------------------------------------------------------------------
 
 BATCH_SCHEMA = "line_no int, state string, color string, count int, batch_id string"
@@ -269,50 +275,39 @@ def batch_rows(lines: DataFrame) -> DataFrame:
 def batch_idempotent_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load every file as a batch laid out by batch id; reloading a batch replaces it."""
     table = target or f"{workspace(spark, 'batch_idempotent_load')}/facts_by_batch"
-    per_batch = load_batches(batch_rows(fact_lines(spark, tables_dir)), table)
+    lines = fact_lines(spark, tables_dir)
+    per_batch = load_batches(batch_rows(lines), table, lines.select(F.col("file_name").alias("batch_id")))
     summary = per_batch.agg(F.count(F.lit(1)).alias("batches"), F.sum("rows").alias("rows")).first()
     log.info("batch load: %s batches, %s rows", summary["batches"], summary["rows"])
-    return spark.read.schema(BATCH_SCHEMA).parquet(table).select("batch_id", "line_no", "state", "color", "count")
+    return read_batches(spark, table, BATCH_SCHEMA).select("batch_id", "line_no", "state", "color", "count")
 
 
-def merge_state_batches(spark: SparkSession, lines: DataFrame, table: str, buckets: int = 16) -> int:
+def merge_state_batches(spark: SparkSession, lines: DataFrame, table: str) -> int:
     """Merge the fact lines of batches not yet applied into the state totals at ``table``.
 
-    A batch is a file name; its distinct accepted lines add to their state's totals.  Applied
-    batch ids are recorded beside the table, so applying a batch again changes nothing.
-    Returns the number of newly applied batches.
+    A batch is a file name; its distinct accepted lines add to their state's totals.  What
+    each batch adds is stored under its id beside the table, in one write, and the totals
+    are summed from there.  So applying a batch again changes nothing, and a retry after a
+    failure at any point gives the right totals.  Returns the number of newly applied batches.
     """
-    ledger = f"{table}__applied_batches"
-    new = lines
+    ledger = f"{table}__batches"
+    new = lines.withColumnRenamed("file_name", "batch_id")
     if table_exists(spark, ledger):
-        applied = spark.read.parquet(ledger)
-        new = lines.join(applied, lines["file_name"] == applied["batch_id"], "left_anti")
-    checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    batch_ids = new.select(F.col("file_name").alias("batch_id")).distinct()
-    rows = accepted_facts(new.dropDuplicates(["file_name", "line_no"]), keep=("file_name",))
-    contrib = rows.groupBy("state").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.sum(F.col("count").cast("bigint")).alias("total_count"),
-        F.count_distinct("file_name").alias("batches"),
+        new = new.join(spark.read.parquet(ledger).select("batch_id").distinct(), "batch_id", "left_anti")
+    rows = accepted_facts(new.dropDuplicates(["batch_id", "line_no"]), keep=("batch_id",))
+    added = rows.groupBy("batch_id", "state").agg(
+        F.count(F.lit(1)).alias("total_records"), F.sum(F.col("count").cast("bigint")).alias("total_count")
     )
-
-    def add(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-        e, i = existing.alias("e"), incoming.alias("i")
-        j = i.join(e, F.col("i.state").eqNullSafe(F.col("e.state")), "left")
-        tc = F.when(F.col("e.total_count").isNull(), F.col("i.total_count")).when(
-            F.col("i.total_count").isNull(), F.col("e.total_count")
-        ).otherwise(F.col("e.total_count") + F.col("i.total_count"))
-        return j.select(
-            F.col("i.state").alias("state"),
-            (F.coalesce(F.col("e.total_records"), F.lit(0)) + F.col("i.total_records")).alias("total_records"),
-            tc.alias("total_count"),
-            (F.coalesce(F.col("e.batches"), F.lit(0)) + F.col("i.batches")).alias("batches"),
-            F.col("i._bucket"),
-        )
-
-    upsert(spark, table, contrib, ["state"], buckets=buckets, combine=add)
-    return append(batch_ids, ledger, "applied_batches")
+    # a row without records stands for the batch itself, which may have no accepted line
+    markers = new.select("batch_id").distinct()
+    seen = Observation("applied_batches")
+    both = added.unionByName(markers, allowMissingColumns=True)
+    both.observe(seen, F.count_if(F.col("total_records").isNull()).alias("batches")).write.mode("append").parquet(ledger)
+    totals = spark.read.parquet(ledger).where("total_records is not null").groupBy("state").agg(
+        F.sum("total_records").alias("total_records"), F.sum("total_count").alias("total_count"), F.count(F.lit(1)).alias("batches")
+    )
+    replace(totals, table)
+    return int(seen.get.get("batches", 0))
 
 
 def state_totals_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -322,7 +317,7 @@ def state_totals_merge(spark: SparkSession, tables_dir: str, target: str | None
     applied = merge_state_batches(spark, lines, table)
     again = merge_state_batches(spark, lines, table)
     log.info("state totals merge: %d batches applied, %d on the repeat", applied, again)
-    return read_upserted(spark, table).select("state", "total_records", "total_count", "batches")
+    return spark.read.parquet(table)
 
 
 # --- publishing -------------------------------------------------------------------------
@@ -339,8 +334,10 @@ def bulk_ndjson_export(spark: SparkSession, tables_dir: str, chunk_size: int = 1
 def partitioned_state_write(spark: SparkSession, tables_dir: str, writers: int = 4, target: str | None = None) -> DataFrame:
     """Write facts in one folder per state, then rows and total per state partition."""
     path = target or f"{workspace(spark, 'partitioned_state_write')}/facts_by_state"
-    write_partitioned(facts(spark, tables_dir), path, "state", writers)
-    back = spark.read.schema("color string, count int, state string").parquet(path)
+    # folders can't tell an empty value from null, so each state's folder name starts with a mark
+    keyed = facts(spark, tables_dir).select("color", "count", F.concat(F.lit("="), "state").alias("state_key"))
+    write_partitioned(keyed, path, "state_key", writers)
+    back = spark.read.schema("color string, count int, state_key string").parquet(path).withColumn("state", F.expr("substring(state_key, 2)"))
     return back.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("count").cast("bigint")).alias("total_count")
     )

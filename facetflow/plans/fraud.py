@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.functions.text import terms
-from facetflow.operators.joins import broadcast_if_small
 from facetflow.plans.payments import payments_once
 from facetflow.session import checkpoint_dir, workspace
 
@@ -50,7 +49,7 @@ def fraud_features(payments: DataFrame) -> DataFrame:
         F.coalesce(F.stddev_samp("amount_f"), F.lit(0.0)).alias("user_sd"),
         F.max("amount_f").alias("user_max"),
     )
-    feats = base.join(broadcast_if_small(per_user), "user_id")
+    feats = base.join(per_user, "user_id")
     return feats.withColumn(
         "amount_vs_user", F.when(F.col("user_sd") > 0, (F.col("amount_f") - F.col("user_mean")) / F.col("user_sd")).otherwise(0.0)
     )

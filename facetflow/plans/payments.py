@@ -14,7 +14,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.operators.joins import broadcast_if_small
 from facetflow.operators.search import search
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sources.tables import read_table
@@ -65,7 +64,6 @@ def zscore_outliers(df: DataFrame, key: str, measure: str, z: float = 3.0) -> Da
     """
     rows = df.where(F.col(measure).isNotNull())
     stats = rows.groupBy(key).agg(F.avg(measure).alias("user_mean"), F.stddev_samp(measure).alias("user_sd"))
-    stats = broadcast_if_small(stats)
     scored = rows.join(stats, key).withColumn(
         "z", F.when(F.col("user_sd") > 0, (F.col(measure) - F.col("user_mean")) / F.col("user_sd"))
     )

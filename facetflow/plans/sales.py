@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from facetflow.operators.joins import broadcast_if_small
 from facetflow.operators.rank import ranked_top_k
 from facetflow.sources.tables import read_table
 
@@ -20,9 +19,9 @@ def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_customer = orders.groupBy("o_custkey").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").alias("revenue")
     )
-    customer = broadcast_if_small(read_table(spark, tables_dir, "customer").select("c_custkey", "c_nationkey"))
-    nation = broadcast_if_small(read_table(spark, tables_dir, "nation").select("n_nationkey", "n_regionkey"))
-    region = broadcast_if_small(read_table(spark, tables_dir, "region").select("r_regionkey", "r_name"))
+    customer = read_table(spark, tables_dir, "customer").select("c_custkey", "c_nationkey")
+    nation = read_table(spark, tables_dir, "nation").select("n_nationkey", "n_regionkey")
+    region = read_table(spark, tables_dir, "region").select("r_regionkey", "r_name")
     linked = (
         per_customer.join(customer, per_customer["o_custkey"] == customer["c_custkey"], "left")
         .join(nation, F.col("c_nationkey") == nation["n_nationkey"], "left")
@@ -52,7 +51,7 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "lineitem")
     revenue = F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))
     per_part = lines.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("lines"), F.sum(revenue).alias("revenue"))
-    part = broadcast_if_small(read_table(spark, tables_dir, "part").select("p_partkey", "p_type"))
+    part = read_table(spark, tables_dir, "part").select("p_partkey", "p_type")
     joined = per_part.join(part, per_part["l_partkey"] == part["p_partkey"], "left")
     return joined.groupBy(F.col("p_type").alias("category")).agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").alias("revenue")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from facetflow.functions import parsing as P
 from facetflow.functions.parsing import utc_day
-from facetflow.operators.joins import broadcast_if_small
 from facetflow.operators.timeseries import band_alerts, geo_grid as grid, lateness, time_buckets
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import append
@@ -104,12 +103,24 @@ def device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("event_ts").alias("latest_ts"),
         F.max_by("temperature", latest_order).alias("latest_temp"),
     )
-    sites = broadcast_if_small(read_table(spark, tables_dir, DEVICES).select("device_id", "site"))
+    sites = read_table(spark, tables_dir, DEVICES).select("device_id", "site")
     return stats.join(sites, "device_id", "left").select(
         "device_id", "site", "readings", "min_temp", "mean_temp", "max_temp", "latest_ts", "latest_temp"
     )
 
 
+def device_site_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and mean temperature per site and UTC day; unregistered devices have no site."""
+    r = sensor_readings(spark, tables_dir).where(F.col("event_ts").isNotNull())
+    daily = r.groupBy("device_id", utc_day(F.col("event_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("total"), F.count("temperature").alias("measured")
+    )
+    sites = read_table(spark, tables_dir, DEVICES).select("device_id", "site")
+    return daily.join(sites, "device_id", "left").groupBy("site", "day").agg(
+        F.sum("readings").alias("readings"), F.try_divide(F.sum("total"), F.sum("measured")).alias("mean_temp")
+    )
+
+
 ALERT_COLUMNS = ["topic", "partition", "offset", "device_id", "event_ts", "temperature", "low_c", "high_c", "side"]
 
 
@@ -123,7 +134,7 @@ def threshold_alerts_of(readings_df: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bands = broadcast_if_small(device_bands(spark, tables_dir))
+    bands = device_bands(spark, tables_dir)
     return threshold_alerts_of(sensor_readings(spark, tables_dir), bands)
 
 
@@ -197,7 +208,7 @@ def sensor_topic_roundtrip(
 
 # Decoded readings: JSON objects with a JSON-integer id; numbers only for temperature, lat
 # and lon; ts as ISO-8601 text or epoch milliseconds.
-READINGS_SQL = """
+READINGS_SQL = r"""
 WITH m AS (
   SELECT topic, "partition", "offset", "timestamp" AS broker_ts, "key", "value", decode("value") AS txt FROM sensor_messages
 ), j AS (

@@ -9,20 +9,26 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger("facetflow")
 
+#: Set on the row that stands for a delivered batch itself.
+MARKER = "_delivered"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet dataset can be read at ``path``."""
+    """False when nothing is stored at ``path``; any other trouble in reading it is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -55,25 +61,32 @@ def replace(df: DataFrame, path: str, name: str = "replace") -> int:
     return int(obs.get.get("rows", 0))
 
 
-def load_batches(df: DataFrame, path: str, batch_col: str = "batch_id", writers: int = 4) -> DataFrame:
-    """Write rows laid out by ``batch_col``, replacing only the batches present in ``df``.
+def load_batches(df: DataFrame, path: str, delivered: DataFrame, batch_col: str = "batch_id", writers: int = 4) -> DataFrame:
+    """Write rows laid out by ``batch_col``, replacing every batch that ``delivered`` lists.
 
     Dynamic partition overwrite: loading a batch again replaces its folder, so a reload
-    never adds rows.  Each batch is spread over ``writers`` tasks, so one very large batch
-    is still written in parallel.  Returns rows written per batch, read back from the table.
+    never adds rows.  Each delivered batch gets a marker row, which :func:`read_batches`
+    leaves out, so a batch that has no rows any more is emptied.  Each batch is spread over
+    ``writers`` tasks, so one very large batch is still written in parallel.  Returns rows
+    written per delivered batch, read back from the table.
     """
+    batches = delivered.select(batch_col).distinct()
+    marked = df.withColumn(MARKER, F.lit(False)).unionByName(batches.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
     spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers))
     (
-        df.repartition(F.col(batch_col), spread)
+        marked.repartition(F.col(batch_col), spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .parquet(path)
     )
-    spark = df.sparkSession
-    batches = df.select(batch_col).distinct()
-    written = spark.read.parquet(path).join(batches, batch_col, "left_semi")
-    return written.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows"))
+    written = df.sparkSession.read.schema(marked.schema).parquet(path).join(batches, batch_col, "left_semi")
+    return written.groupBy(batch_col).agg(F.count_if(~F.col(MARKER)).alias("rows"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that :func:`load_batches` wrote."""
+    return spark.read.schema(f"{schema}, {MARKER} boolean").parquet(path).where(~F.col(MARKER)).drop(MARKER)
 
 
 def write_partitioned(df: DataFrame, path: str, key: str, writers: int) -> None:

@@ -22,8 +22,8 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV with every named column as text, bound by header name.
 
-    Columns absent from a file come back null; extra columns are ignored.  Fails when
-    the path does not exist.
+    A file whose header names other columns, or the same in another order, fails with an
+    error, so that values are never swapped.  Fails when the path does not exist.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (

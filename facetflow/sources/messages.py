@@ -61,9 +61,9 @@ def write_messages(messages: DataFrame, sink: str, fmt: str = "parquet", partiti
 
 
 def message_text(value: Column) -> Column:
-    """Message bytes as text.  A cast never fails; bytes that are not UTF-8 then fail to
-    parse as JSON and the message is quarantined."""
-    return value.cast("string")
+    """Message bytes as text; null if they are not UTF-8, so that the message is quarantined."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     device = P.typed(v("id"), t("id"), "integer")
     event_ts = F.coalesce(
         P.utc_timestamp_text(P.typed(v("ts"), t("ts"), "string")),
-        F.timestamp_millis(P.typed(v("ts"), t("ts"), "integer")),
+        P.epoch_millis(P.typed(v("ts"), t("ts"), "integer")),
     )
     doc_type = F.col("_jt")
     reason = (
@@ -106,8 +106,14 @@ READING_COLUMNS = [
 
 
 def readings(messages: DataFrame) -> DataFrame:
-    """Decoded readings only, one per decodable message (repeats kept)."""
-    return decode_readings(messages).where(F.col("_reason").isNull()).select(*READING_COLUMNS)
+    """Decoded readings only, one per decodable message (repeats kept).
+
+    The decoded columns pass through a one-row array, which keeps the filter above the
+    decoding; pushed below it, the filter would parse each message many times.
+    """
+    decoded = decode_readings(messages).select(*READING_COLUMNS, "_reason")
+    once = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+    return once.where(F.col("_reason").isNull()).select(*READING_COLUMNS)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

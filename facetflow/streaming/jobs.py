@@ -16,7 +16,7 @@ from facetflow.operators.merge import read_upserted
 from facetflow.operators.timeseries import time_buckets
 from facetflow.operators.typed import parse_fact_lines
 from facetflow.plans.logs import severity_counts
-from facetflow.plans.sensors import threshold_alerts_of
+from facetflow.plans.sensors import ALERT_COLUMNS, device_bands, threshold_alerts, threshold_alerts_of
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sources.messages import MESSAGE_SCHEMA, READING_COLUMNS, readings
 from facetflow.sources.tables import table_path
@@ -215,14 +215,28 @@ def sensor_stream_daily_windows(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_threshold_alerts(spark: SparkSession, messages: DataFrame, bands: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Append alerts as readings arrive (a stream-static join to the device bands)."""
-    writer = threshold_alerts_of(readings(messages), F.broadcast(bands)).writeStream.format("parquet").option("path", sink)
+    writer = threshold_alerts_of(readings(messages), bands).writeStream.format("parquet").option("path", sink)
     run_available(writer, checkpoint)
     return spark.read.parquet(sink)
 
 
+def threshold_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append alerts while readings stream in; the drained table has to equal the batch result."""
+    work = workspace(spark, "threshold_alerts_stream")
+    messages, bands = sensor_stream(spark, tables_dir), device_bands(spark, tables_dir)
+    out = run_threshold_alerts(spark, messages, bands, f"{work}/alerts", f"{work}/checkpoint")
+    batch = threshold_alerts(spark, tables_dir)
+    counts = F.sum("n").alias("n"), F.sum(F.abs("n")).alias("rows")
+    signed = out.select(*ALERT_COLUMNS, F.lit(1).alias("n")).union(batch.select(*ALERT_COLUMNS, F.lit(-1).alias("n")))
+    if differing := signed.groupBy(*ALERT_COLUMNS).agg(*counts).where("n <> 0").count():
+        raise RuntimeError(f"{differing} alerts differ between the stream and the batch result")
+    return out
+
+
 # --- a folder of arriving CSV files ---------------------------------------------------------
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: A file whose header differs from the expected one fails instead of swapping columns.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_folder_stream(spark: SparkSession, folder: str, file_partition: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

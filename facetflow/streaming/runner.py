@@ -7,7 +7,6 @@ stops, which is how a scheduled job drains a topic or a folder.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +14,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from facetflow.operators.merge import upsert
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def table_stream(
     spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None, **options
 ) -> DataFrame:
     """A stream over the files of a table folder; new files become new micro-batches.
 
-    ``path`` may also be a single file, which is then delivered as one micro-batch.
+    ``path`` may be a folder of files, also one laid out by partition columns, or a single
+    file, which is then delivered as one micro-batch.
     """
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    name = posixpath.basename(path.rstrip("/"))
-    if "." in name and not name.startswith("."):
-        # A file: read its folder, keeping just this file.
-        return reader.option("pathGlobFilter", name).load(posixpath.dirname(path.rstrip("/")))
-    return reader.load(path)
+    # A stream source takes a folder or a pattern; this pattern matches just the path, file or folder.
+    path = path.rstrip("/")
+    return reader.option("basePath", path.rpartition("/")[0]).load(f"{path[:-1]}[{path[-1]}]")
+
 
+def run_available(writer, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
+    """Start ``writer`` (a DataStreamWriter) on everything available, wait for it to finish.
 
-def run_available(writer, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start ``writer`` (a DataStreamWriter) on everything available, wait for it to finish."""
+    A stream may take as long as it needs, unless the caller sets ``timeout_s``.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"stream did not drain within {timeout_s}s")
     if query.exception() is not None:

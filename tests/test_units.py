@@ -14,8 +14,7 @@ from facetflow.operators.mapping import conform, infer_mapping
 from facetflow.operators.search import bm25_scores
 from facetflow.operators.typed import accepted_facts, parse_fact_lines, rejected_lines
 from facetflow.plans.facts import leaderboard, merge_state_batches, state_color_totals
-from facetflow.operators.merge import read_upserted
-from facetflow.sinks.tables import load_batches
+from facetflow.sinks.tables import load_batches, read_batches
 from facetflow.sources.messages import decode_readings, decode_simple, to_messages
 from facetflow.streaming.jobs import run_state_totals
 from facetflow.streaming.runner import table_stream
@@ -84,9 +83,9 @@ def test_batch_reload_replaces(spark, tmp_path):
     lines = lines_df(spark, CLEAN[:4], "a.csv").unionByName(lines_df(spark, CLEAN[4:], "b.csv"))
     rows = accepted_facts(lines, keep=("file_name", "line_no")).withColumnRenamed("file_name", "batch_id")
     path = str(tmp_path / "t")
-    load_batches(rows, path)
-    load_batches(rows.where(F.col("batch_id") == "a.csv"), path)
-    assert spark.read.parquet(path).count() == len(CLEAN)
+    load_batches(rows, path, rows)
+    load_batches(rows.where(F.col("batch_id") == "a.csv"), path, rows.where(F.col("batch_id") == "a.csv"))
+    assert read_batches(spark, path, rows.schema.simpleString()[7:-1].replace(":", " ")).count() == len(CLEAN)
 
 
 def test_state_merge_applies_batch_once(spark, tmp_path):
@@ -96,15 +95,15 @@ def test_state_merge_applies_batch_once(spark, tmp_path):
     assert merge_state_batches(spark, a_twice, path) == 1
     assert merge_state_batches(spark, a, path) == 0
     merge_state_batches(spark, lines_df(spark, CLEAN[4:], "b.csv"), path)
-    got = {r.state: (r.total_records, r.total_count, r.batches) for r in read_upserted(spark, path).collect()}
+    got = {r.state: (r.total_records, r.total_count, r.batches) for r in spark.read.parquet(path).collect()}
     assert got["CA"] == (3, 60, 1) and got["TX"] == (2, 105, 2)
 
 
 # Made-up sensor messages for the test, including malformed ones.
 MESSAGES = [
-    b'{"id": 1, "name": "Sensor A", "temperature": 25.5, "ts": "2024-03-05T10:11:12Z"}',
-    b'{"id": 2, "name": "Sensor B", "temperature": "26.3", "ts": 1709633472000, "lat": 1.5, "lon": -0.5}',
-    b'{"id": 3, "name": "Sensor C", "temperature": 24.8}',
+    b'{"id": 1, "name": "Boiler", "temperature": 61.25, "ts": "2024-03-05T10:11:12Z"}',
+    b'{"id": 2, "name": "Cellar", "temperature": "9.5", "ts": 1709633472000, "lat": 1.5, "lon": -0.5}',
+    b'{"id": 3, "name": "Roof", "temperature": -3.5}',
     b'{"id": "4", "temperature": 1}',
     b'{"id": 5, "temperature": ',
     b"probe message 1 from producer",
@@ -120,7 +119,7 @@ def messages_df(spark):
 def test_decode_and_quarantine(spark):
     out = {r.offset: r for r in decode_readings(messages_df(spark)).collect()}
     assert [o for o, r in out.items() if r._reason is None] == [0, 1, 2]
-    assert out[0].temperature == 25.5 and out[0].event_ts.isoformat().startswith("2024-03-05T10:11:12")
+    assert out[0].temperature == 61.25 and out[0].event_ts.isoformat().startswith("2024-03-05T10:11:12")
     assert out[1].temperature is None and out[1].lat == 1.5
     assert out[1].event_ts is not None and out[2].event_ts is None
     assert out[3]._reason == "id is not a JSON integer" and out[6]._reason == "null value"
