@@ -226,20 +226,21 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-null state values that are not exactly an allowed code, with occurrences."""
     codes = read_table(spark, tables_dir, STATE_CODES).select("code")
-    lines = fact_lines(spark, tables_dir).where(F.col("state").isNotNull())
-    unknown = lines.join(codes, lines["state"] == codes["code"], "left_anti")
-    return count_by(unknown, "state", name="rows")
+    counts = count_by(fact_lines(spark, tables_dir).where(F.col("state").isNotNull()), "state", name="rows")
+    return counts.join(codes, counts["state"] == codes["code"], "left_anti")
 
 
 def state_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per census region of the exact state code; unknown and null states in a null region."""
     codes = read_table(spark, tables_dir, STATE_CODES).select("code", "region")
-    rows = facts(spark, tables_dir)
-    joined = rows.join(codes, rows["state"] == codes["code"], "left")
+    by_state = facts(spark, tables_dir).groupBy("state").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("count").cast("bigint")).alias("total")
+    )
+    joined = by_state.join(codes, by_state["state"] == codes["code"], "left")
     return joined.groupBy("region").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.sum(F.col("count").cast("bigint")).alias("total_count"),
-        F.count_distinct("state").alias("states"),
+        F.sum("records").alias("total_records"),
+        F.sum("total").alias("total_count"),
+        F.count("state").alias("states"),
     )
 
 

@@ -73,8 +73,9 @@ def held_out(df: DataFrame):
     return (F.col("txn_id") % 5) == 0
 
 
-def train_fraud_model(spark: SparkSession, payments: DataFrame, model_path: str) -> tuple[PipelineModel, float]:
-    """Fit on labelled, non-held-out payments; save the model; return it and held-out AUC."""
+def train_fraud_model(spark: SparkSession, payments: DataFrame, model_path: str) -> tuple[PipelineModel, float, DataFrame]:
+    """Fit on labelled, non-held-out payments and save the model; returns it, its held-out
+    AUC and the features of all payments."""
     checkpoint_dir(spark)
     feats = fraud_features(payments).withColumn("label", F.col("is_fraud").cast("double")).checkpoint(eager=True)
     labelled = feats.where(F.col("is_fraud").isNotNull())
@@ -84,7 +85,7 @@ def train_fraud_model(spark: SparkSession, payments: DataFrame, model_path: str)
     test = model.transform(labelled.where(held_out(labelled)))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
     log.info("fraud model saved to %s; held-out AUC %.4f", model_path, auc)
-    return model, auc
+    return model, auc, feats
 
 
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:
@@ -97,8 +98,8 @@ def fraud_model_train(spark: SparkSession, tables_dir: str, model_path: str | No
     """Train the classifier and give every payment (one per txn_id) a fraud probability."""
     payments = payments_once(spark, tables_dir)
     path = model_path or f"{workspace(spark, 'fraud_model')}/model"
-    model, _ = train_fraud_model(spark, payments, path)
-    return score(fraud_features(payments), model).select("txn_id", "probability")
+    model, _, features = train_fraud_model(spark, payments, path)
+    return score(features, model).select("txn_id", "probability")
 
 
 def fraud_model_score(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -106,6 +107,8 @@ def fraud_model_score(spark: SparkSession, tables_dir: str, model_path: str | No
     payments = payments_once(spark, tables_dir)
     if model_path is None:
         model_path = f"{workspace(spark, 'fraud_model')}/model"
-        train_fraud_model(spark, payments, model_path)
+        _, _, features = train_fraud_model(spark, payments, model_path)
+    else:
+        features = fraud_features(payments)
     model = PipelineModel.load(model_path)
-    return score(fraud_features(payments), model).select("txn_id", "user_id", "probability", "prediction")
+    return score(features, model).select("txn_id", "user_id", "probability", "prediction")
