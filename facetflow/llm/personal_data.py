@@ -59,7 +59,7 @@ def passes_luhn(digits: str) -> bool:
 def known_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of all entities of a known shape, in order."""
     found = [(a, 0, b) for a, b in emails(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and passes_luhn(digits):
