@@ -133,17 +133,30 @@ class Languages:
         return needs
 
 
-def train(docs: DataFrame, scratch: Scratch) -> Languages:
-    """Models from the rows of ``docs`` with a text and a lang; rejection is set from the same rows."""
+def fit_models(docs: DataFrame) -> Languages:
+    """A model for each language, from the rows of ``docs`` with a text and a lang; none rejects a text yet."""
     frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "letters")
     kept = count_groups(docs).withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= CAPACITY)
     table = kept.select("lang", "letters", "n").orderBy("lang", "letters").toArrow().to_pandas()
     names = sorted(table["lang"].unique())
     models = [CharacterModel(g["letters"].to_numpy(), g["n"].to_numpy()) for _, g in table.groupby("lang", sort=True)]
-    languages = Languages(names, models)
-    own = identify(docs.where("lang is not null"), languages, keep=("lang",)).where("lang = lang_pred")
-    limits = own.groupBy("lang").agg(F.percentile_approx("bits", 0.999, 10_000).alias("bits")).collect()
-    languages.limits = {r.lang: r.bits * TOLERANCE for r in limits}
+    return Languages(names, models)
+
+
+def highest_bits(found: DataFrame) -> DataFrame:
+    """Rows (lang_pred, most): the bits per letter above which a text of each language is rejected.
+
+    ``found`` has the lang, lang_pred and bits of the texts that the models learned from.
+    """
+    own = found.where("lang = lang_pred").groupBy("lang_pred")
+    return own.agg((F.percentile_approx("bits", 0.999, 10_000) * TOLERANCE).alias("most"))
+
+
+def train(docs: DataFrame) -> Languages:
+    """Models from the rows of ``docs`` with a text and a lang; rejection is set from the same rows."""
+    languages = fit_models(docs)
+    limits = highest_bits(identify(docs.where("lang is not null"), languages, keep=("lang",))).collect()
+    languages.limits = {r.lang_pred: r.most for r in limits}
     return languages
 
 
@@ -192,5 +205,6 @@ def identify(docs: DataFrame, languages: Languages, keep: tuple[str, ...] = ("do
 
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in a language of the table; it learns from their lang column."""
-    found = identify(docs, train(docs, Scratch(docs.sparkSession, "language-id")))
-    return docs.join(found.where("rejected").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = Scratch(docs.sparkSession, "language-id").keep(identify(docs, fit_models(docs), keep=("doc_id", "lang")))
+    rejected = found.join(F.broadcast(highest_bits(found)), "lang_pred", "left").where("rejected or bits > most")
+    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.llm import decontamination, exact_dedup, language_id, near_dedup, packing, personal_data, secret_scan, span_dedup, token_files, toxicity
-from facetflow.llm.storage import Scratch
 from facetflow.session import workspace
 from facetflow.sources.tables import read_table
 
@@ -81,6 +80,6 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def languages_found(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document, learned from four fifths of them; the rest is held out."""
     docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    languages = language_id.train(docs.where(~held_out), Scratch(spark, "language-id"))
+    languages = language_id.train(docs.where(~held_out))
     found = language_id.identify(docs, languages)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits")
