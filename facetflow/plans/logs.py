@@ -93,6 +93,32 @@ def log_text_search(spark: SparkSession, tables_dir: str, query: str = "gateway
     return hits.select("rank", "ts", "host", "service", "message", "score")
 
 
+def error_signatures(logs: DataFrame) -> DataFrame:
+    """Error records grouped by the first line of their message, digits left out.
+
+    Per signature: records, distinct services and hosts, first and last time, and the UTC
+    hour with the most records (the earliest of equals).  Records without a time count in
+    the first three.
+    """
+    line = F.split("message", "[\n\r]", 2)[0]
+    errors = logs.where(severity(F.col("level")) == "ERROR").withColumn("signature", F.regexp_replace(line, "[0-9]+", "#"))
+    spread = errors.groupBy("signature").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("service").alias("services"), F.count_distinct("host").alias("hosts"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+    seconds = F.unix_seconds("ts")
+    hourly = errors.where(F.col("ts").isNotNull()).groupBy("signature", (seconds - F.pmod(seconds, F.lit(3600))).alias("hour")).count()
+    peak = hourly.groupBy(F.col("signature").alias("same")).agg(F.max(F.struct("count", (-F.col("hour")).alias("before"))).alias("peak"))
+    return spread.join(peak, F.col("signature").eqNullSafe(F.col("same")), "left").select(
+        *spread.columns, F.timestamp_seconds(-F.col("peak.before")).alias("peak_hour"), F.col("peak.count").alias("peak_records")
+    )
+
+
+def log_error_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which errors occur, how widely, and when most."""
+    return error_signatures(app_logs(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
 SEVERITY_SQL = """CASE WHEN upper(trim(level)) = 'WARNING' THEN 'WARN'
@@ -142,3 +168,17 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, ts DESC NULLS LAST, host, me
 FROM scored JOIN docs USING (rid) WHERE score > 0
 ORDER BY score DESC, ts DESC NULLS LAST, host, message LIMIT 20
 """
+
+LOG_ERROR_SIGNATURES_SQL = f"""
+WITH e AS (
+  SELECT *, regexp_replace(regexp_extract(message, '^[^\\n\\r]*'), '[0-9]+', '#', 'g') AS signature, date_trunc('hour', ts) AS hour
+  FROM app_logs WHERE {SEVERITY_SQL} = 'ERROR'
+), s AS (
+  SELECT signature, count(*) AS records, count(DISTINCT service) AS services, count(DISTINCT host) AS hosts,
+         min(ts) AS first_ts, max(ts) AS last_ts FROM e GROUP BY signature
+), h AS (
+  SELECT signature, hour AS peak_hour, count(*) AS peak_records FROM e WHERE ts IS NOT NULL GROUP BY signature, hour
+  QUALIFY row_number() OVER (PARTITION BY signature ORDER BY count(*) DESC, hour) = 1
+)
+SELECT s.*, h.peak_hour, h.peak_records FROM s LEFT JOIN h ON s.signature IS NOT DISTINCT FROM h.signature
+"""

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetflow.operators.search import search
 from facetflow.session import checkpoint_dir, workspace
+from facetflow.sinks.tables import replace
 from facetflow.sources.tables import read_table
 
 log = logging.getLogger("facetflow")
@@ -83,14 +84,56 @@ def risk_score(df: DataFrame, key: str, rules: list[tuple[float, object]]) -> Da
     return agg.withColumn("risk", risk)
 
 
-def user_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_risk(payments: DataFrame) -> DataFrame:
     """0.6 x share of declined payments + 0.4 x share of payments over 200, per user."""
     declined = F.col("status") == "declined"
     large = F.coalesce(F.col("amount") > 200, F.lit(False))
-    out = risk_score(payments_once(spark, tables_dir), "user_id", [(0.6, declined), (0.4, large)])
+    out = risk_score(payments, "user_id", [(0.6, declined), (0.4, large)])
     return out.select("user_id", "payments", F.col("_s0").alias("declined_share"), F.col("_s1").alias("large_share"), "risk")
 
 
+def user_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_risk(payments_once(spark, tables_dir))
+
+
+def with_recent(df: DataFrame, key: str, ts: str, minutes: int = 10) -> DataFrame:
+    """Adds recent_payments: the key's rows of the last ``minutes`` up to and with each row's time.
+
+    Rows are dealt by key and time slot, each also to the next slot, where it only counts
+    for others.  So the rows of a very active key are spread over many tasks.  A row
+    without a time has none.
+    """
+    width = minutes * 60_000_000
+    micros = F.unix_micros(ts)
+    slot = F.floor(F.unix_seconds(ts) / (minutes * 60))
+    dealt = df.withColumn("_at", micros).select("*", F.posexplode(F.array(slot, slot + 1)).alias("_copy", "_slot"))
+    recent = Window.partitionBy(key, "_slot").orderBy("_at").rangeBetween(-width, 0)
+    counted = dealt.where("_copy = 0 or _at is not null").withColumn("recent_payments", F.when(F.col("_at").isNotNull(), F.count(F.lit(1)).over(recent)).otherwise(0))
+    return counted.where("_copy = 0").select(*df.columns, "recent_payments")
+
+
+def fraud_alerts(payments: DataFrame) -> DataFrame:
+    """Payments of an unusual amount or in quick succession, with the payer's risk."""
+    unusual = zscore_outliers(payments, "user_id", "amount").select("txn_id", F.lit("amount").alias("unusual"))
+    quick = F.when(F.col("recent_payments") >= 3, F.lit("velocity"))
+    found = with_recent(payments.select("txn_id", "user_id", "ts", "amount"), "user_id", "ts").join(unusual, "txn_id", "left")
+    found = found.withColumn("reasons", F.array_compact(F.array("unusual", quick))).where(F.size("reasons") > 0)
+    return found.join(user_risk(payments).select("user_id", "risk"), "user_id", "left").select(
+        "txn_id", "user_id", "ts", "amount", "recent_payments", "reasons", "risk"
+    )
+
+
+def payment_fraud_alerts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the fraud alerts and print how many there are for each reason."""
+    table = target or f"{workspace(spark, 'payment_fraud_alerts')}/alerts"
+    checkpoint_dir(spark)
+    replace(fraud_alerts(payments_once(spark, tables_dir).checkpoint()), table)
+    alerts = spark.read.parquet(table)
+    for row in alerts.select(F.explode("reasons").alias("reason")).groupBy("reason").count().orderBy("reason").collect():
+        print(f"{row['reason']}: {row['count']} alerts")
+    return alerts
+
+
 def payment_text_search(spark: SparkSession, tables_dir: str, query: str = "chargeback urgent gift", size: int = 20) -> DataFrame:
     """BM25 search over payment notes, one document per transaction with a note."""
     docs = payments_once(spark, tables_dir).where(F.col("note").isNotNull()).select("txn_id", "user_id", "amount", "note")
@@ -160,3 +203,19 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, txn_id) AS INTEGER) AS rank, txn_id, user_id, amount, note, score
 FROM scored JOIN docs USING (txn_id) WHERE score > 0 ORDER BY score DESC, txn_id LIMIT 20
 """
+
+PAYMENT_FRAUD_ALERTS_SQL = PAYMENTS_ONCE_SQL + """
+, s AS (SELECT user_id, avg(amount) AS m, stddev_samp(amount) AS sd FROM p GROUP BY user_id),
+k AS (
+  SELECT user_id, 0.6 * avg(CASE WHEN status = 'declined' THEN 1.0 ELSE 0.0 END) + 0.4 * avg(CASE WHEN amount > 200 THEN 1.0 ELSE 0.0 END) AS risk
+  FROM p GROUP BY user_id
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(ts) RANGE BETWEEN 600000000 PRECEDING AND CURRENT ROW) AS recent_payments FROM p
+), a AS (
+  SELECT r.txn_id, r.user_id, r.ts, r.amount, r.recent_payments, k.risk,
+         list_filter([CASE WHEN s.sd > 0 AND abs((r.amount - s.m) / s.sd) > 3 THEN 'amount' END,
+                      CASE WHEN r.recent_payments >= 3 THEN 'velocity' END], lambda x: x IS NOT NULL) AS reasons
+  FROM r LEFT JOIN s USING (user_id) LEFT JOIN k USING (user_id)
+)
+SELECT txn_id, user_id, ts, amount, recent_payments, reasons, risk FROM a WHERE len(reasons) > 0
+"""

@@ -1,7 +1,7 @@
 """Sales analyses over the order star schema (orders, lineitem, customer, part, nation, region).
 
 Fact tables are aggregated to the join key before any join, so only one row per key
-crosses a shuffle; dimension tables are broadcast only after a size check.
+crosses a shuffle; Spark chooses the joins to dimension tables by their size.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetflow.operators.rank import ranked_top_k
+from facetflow.session import workspace
+from facetflow.sinks.tables import replace
 from facetflow.sources.tables import read_table
 
 
@@ -78,6 +80,32 @@ def sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumnRenamed("period", "month")
 
 
+def order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested document per order: customer, region and the order's lines with part names."""
+    part = read_table(spark, tables_dir, "part").select("p_partkey", F.col("p_name").alias("name"))
+    lines = read_table(spark, tables_dir, "lineitem").select(
+        "l_orderkey", F.col("l_partkey").alias("partkey"), F.col("l_quantity").alias("quantity"), F.col("l_extendedprice").alias("price")
+    )
+    item = F.struct(F.col("partkey").cast("bigint").alias("partkey"), F.col("quantity").cast("double").alias("quantity"), F.col("price").cast("double").alias("price"), "name")
+    named = lines.where(F.col("l_orderkey").isNotNull()).join(part, F.col("partkey") == F.col("p_partkey"), "left")
+    items = named.groupBy("l_orderkey").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    nation, region = read_table(spark, tables_dir, "nation"), read_table(spark, tables_dir, "region")
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left").select("n_nationkey", F.col("r_name").alias("region"))
+    customer = read_table(spark, tables_dir, "customer").join(places, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+    orders = read_table(spark, tables_dir, "orders").join(items, F.col("o_orderkey") == F.col("l_orderkey"), "left")
+    return orders.join(customer.select("c_custkey", "c_name", "region"), F.col("o_custkey") == F.col("c_custkey"), "left").select(
+        F.col("o_orderkey").cast("bigint").alias("orderkey"), F.to_date("o_orderdate").alias("order_date"), F.col("o_totalprice").cast("double").alias("total"),
+        F.col("c_name").alias("customer"), "region", F.coalesce("items", F.array().cast(items.schema["items"].dataType)).alias("items"),
+    )
+
+
+def order_search_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the order documents for a search index that can't join, replacing the last run's."""
+    table = target or f"{workspace(spark, 'order_search_documents')}/documents"
+    replace(order_documents(spark, tables_dir), table)
+    return spark.read.parquet(table)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
 SALES_BY_REGION_SQL = """
@@ -115,3 +143,15 @@ SELECT month, orders, revenue, prev_revenue, revenue - prev_revenue AS change,
        CASE WHEN prev_revenue <> 0 THEN (revenue - prev_revenue) / prev_revenue END AS pct_change
 FROM w
 """
+
+ORDER_SEARCH_DOCUMENTS_SQL = """
+WITH i AS (
+  SELECT l_orderkey, list({'partkey': l_partkey, 'quantity': l_quantity, 'price': l_extendedprice, 'name': p_name}
+                          ORDER BY l_partkey NULLS FIRST, l_quantity NULLS FIRST, l_extendedprice NULLS FIRST) AS items
+  FROM lineitem LEFT JOIN part ON p_partkey = l_partkey GROUP BY l_orderkey
+)
+SELECT o_orderkey AS orderkey, CAST(o_orderdate AS DATE) AS order_date, o_totalprice AS total, c_name AS customer,
+       r_name AS region, CAST(coalesce(to_json(items), '[]') AS VARCHAR) AS items
+FROM orders LEFT JOIN i ON l_orderkey = o_orderkey LEFT JOIN customer ON c_custkey = o_custkey
+LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey
+"""

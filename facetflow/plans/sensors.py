@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetflow.functions import parsing as P
@@ -121,6 +121,29 @@ def device_site_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def outages(readings_df: DataFrame, devices: DataFrame) -> DataFrame:
+    """Times of more than 24 hours without a reading, for each row of ``devices`` (device_id, site).
+
+    The last outage runs to the latest reading of any device; a device never heard from
+    has one without times.  Readings of one UTC day are never that far apart, so each day's
+    first and last are enough, which also spreads a device with very many readings.
+    """
+    checkpoint_dir(readings_df.sparkSession)
+    seen = readings_df.where(F.col("event_ts").isNotNull())
+    daily = seen.groupBy("device_id", utc_day(F.col("event_ts")).alias("day")).agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last_seen")).checkpoint()
+    until = daily.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    after = daily.select("device_id", "last_seen", F.lead("first").over(Window.partitionBy("device_id").orderBy("day")).alias("next_seen"))
+    silent = F.coalesce(F.unix_micros("next_seen"), F.lit(until).cast("bigint")) - F.unix_micros("last_seen")
+    found = devices.join(after, "device_id", "left").withColumn("hours", silent / F.lit(3_600_000_000.0))
+    return found.where(F.col("last_seen").isNull() | (silent > 86_400_000_000)).select("device_id", "site", "last_seen", "next_seen", "hours")
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each active registered device was silent for more than a day."""
+    active = read_table(spark, tables_dir, DEVICES).where("active").select("device_id", "site")
+    return outages(sensor_readings(spark, tables_dir), active)
+
+
 ALERT_COLUMNS = ["topic", "partition", "offset", "device_id", "event_ts", "temperature", "low_c", "high_c", "side"]
 
 
@@ -334,3 +357,15 @@ SELECT topic, "partition", "offset",
   NOT is_obj AS malformed
 FROM o
 """
+
+SENSOR_OUTAGES_SQL = READINGS_SQL + """
+, r AS (
+  SELECT device_id, event_ts AS last_seen, lead(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) AS next_seen
+  FROM readings WHERE event_ts IS NOT NULL
+), g AS (
+  SELECT d.device_id, d.site, r.last_seen, r.next_seen,
+         (epoch_us(coalesce(r.next_seen, (SELECT max(last_seen) FROM r))) - epoch_us(r.last_seen)) / 3.6e9 AS hours
+  FROM devices d LEFT JOIN r USING (device_id) WHERE d.active
+)
+SELECT * FROM g WHERE last_seen IS NULL OR hours > 24
+"""

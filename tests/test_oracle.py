@@ -1,10 +1,12 @@
 """Each job against its reference SQL in DuckDB, over the sf0.01 tables."""
 
+import json
+
 import pytest
 
 from facetflow.plans import documents, facts, logs, payments, runs, sales, sensors
 from facetflow.streaming import jobs
-from oracle import assert_same, data_dir
+from oracle import assert_same, data_dir, duck_rows
 
 CASES = [
     (facts.typed_index_facets, facts.TYPED_FACETS_SQL),
@@ -35,6 +37,9 @@ CASES = [
     (logs.service_health_daily, logs.SERVICE_HEALTH_DAILY_SQL),
     (logs.log_error_search, logs.LOG_ERROR_SEARCH_SQL),
     (sensors.sensor_decode_quarantine, sensors.SENSOR_DECODE_QUARANTINE_SQL),
+    (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+    (logs.log_error_signatures, logs.LOG_ERROR_SIGNATURES_SQL),
+    (payments.payment_fraud_alerts, payments.PAYMENT_FRAUD_ALERTS_SQL),
     (sensors.device_stats, sensors.DEVICE_STATS_SQL),
     (sensors.threshold_alerts, sensors.THRESHOLD_ALERTS_SQL),
     (sensors.sensor_daily_windows, sensors.SENSOR_DAILY_WINDOWS_SQL),
@@ -64,3 +69,11 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     tables = data_dir(scale)
     assert_same(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_documents_match_reference_sql(spark, scale):
+    cols, want = duck_rows(sales.ORDER_SEARCH_DOCUMENTS_SQL, data_dir(scale))
+    got = sales.order_search_documents(spark, data_dir(scale)).select(*cols).collect()
+    plain = [(*row[:-1], [item.asDict() for item in row["items"]]) for row in got]
+    assert sorted(map(repr, plain)) == sorted(repr((*row[:-1], json.loads(row[-1]))) for row in want)
