@@ -35,6 +35,7 @@ from facetflow.sinks.tables import (
     write_jdbc,
     write_partitioned,
 )
+from facetflow.sources.csv import FACT_HEADER, read_csv_by_name
 from facetflow.sources.tables import read_dataset, read_table
 
 log = logging.getLogger("facetflow")
@@ -194,6 +195,14 @@ def typed_index_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facets(table, ["state", "color"], 5)
 
 
+def load_csv_files(spark: SparkSession, path: str, table: str, rejects: str) -> DataFrame:
+    """Load headed fact CSV files into the typed table by column name and print the counts."""
+    cells = read_csv_by_name(spark, path, list(FACT_HEADER))
+    counts = load_typed(spark, cells.withColumnsRenamed(FACT_HEADER), table, rejects)
+    print("accepted:", counts["accepted"], "rejected:", counts["rejected"])
+    return spark.read.parquet(table)
+
+
 # --- keyword queries and counts --------------------------------------------------------
 
 

@@ -6,6 +6,10 @@ cell can be checked before it is typed (see :mod:`facetflow.operators.typed`).
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +39,27 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     )
 
 
+def read_csv_by_name(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read headed CSV files, whatever order their columns come in, with the named ones as text.
+
+    The files are grouped by their header line, and each group is read in its own column
+    order.  Further columns are ignored.  A file that lacks a named column is refused with
+    a ``ValueError``; one without any line adds nothing.  Empty cells are null.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), F.monotonically_increasing_id().alias("row")
+    )
+    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    groups = []
+    for group in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        names, files = next(csv.reader([group.header])), [unquote(f) for f in group.files]
+        if missing := [c for c in columns if c not in names]:
+            raise ValueError(f"{files[0]} lacks the column {', '.join(missing)}")
+        cells = spark.read.schema(", ".join(f"_{i} string" for i in range(len(names)))).csv(files, header=True, escape='"')
+        groups.append(cells.select(*[F.col(f"_{names.index(c)}").alias(c) for c in columns]))
+    return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+
+
 def fact_lines_from_csv(df: DataFrame, file_col: str | None = None) -> DataFrame:
     """Rename header cells to line columns (state, color, count_raw); keep the file name."""
     cols = [F.col(src).alias(dst) for src, dst in FACT_HEADER.items()]
