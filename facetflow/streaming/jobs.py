@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetflow.operators.aggregate import totals
-from facetflow.operators.merge import read_upserted
+from facetflow.operators.merge import read_upserted, upsert
 from facetflow.operators.timeseries import time_buckets
 from facetflow.operators.typed import parse_fact_lines
 from facetflow.plans.logs import severity_counts
@@ -67,14 +67,20 @@ def stream_log_severity_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return run_severity_counts(spark, logs, f"{work}/counts", f"{work}/checkpoint").select("day", "severity", "records")
 
 
-def txn_winners(payments: DataFrame) -> DataFrame:
-    """Per txn_id, the row that counts (earliest received, greatest amount, note first);
-    as an update-mode aggregation a replayed txn_id never adds a payment."""
+def new_transactions(payments: DataFrame) -> DataFrame:
+    """Each transaction once, in the micro-batch that first delivers its txn_id.
+
+    The state keeps the batch time of the first delivery; a row whose latest delivery is
+    later is a replay.  Within one micro-batch the earliest received row counts, then the
+    greatest amount, then the note in order.
+    """
     order = F.struct(
-        F.col("received_at"), F.col("amount").isNull(), -F.col("amount"), F.col("note").isNotNull(), F.col("note")
+        "arrived", "received_at", F.col("amount").isNull(), -F.col("amount"), F.col("note").isNotNull(), "note"
+    )
+    delivered = payments.withColumn("arrived", F.current_timestamp()).groupBy("txn_id").agg(
+        F.min_by(F.struct("user_id", "amount", "ts"), order).alias("p"), F.min("arrived").alias("first"), F.max("arrived").alias("latest")
     )
-    row = F.struct("user_id", "amount", "ts")
-    return payments.groupBy("txn_id").agg(F.min_by(row, order).alias("p")).select("txn_id", "p.user_id", "p.amount", "p.ts")
+    return delivered.where("first = latest").select("txn_id", "p.*")
 
 
 def user_spend(txns: DataFrame) -> DataFrame:
@@ -83,18 +89,40 @@ def user_spend(txns: DataFrame) -> DataFrame:
     )
 
 
+def add_spend(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge rule for the per-user table: add a micro-batch's totals, unless the row has them already."""
+    rows = incoming.alias("i").join(existing.alias("e"), F.expr("i.user_id <=> e.user_id"), "left")
+    added = {
+        "payments": "coalesce(e.payments, 0) + i.payments",
+        "total_amount": "coalesce(e.total_amount + i.total_amount, e.total_amount, i.total_amount)",
+        "last_ts": "greatest(e.last_ts, i.last_ts)",
+        "batch_id": "i.batch_id",
+    }
+    merged = [F.expr(f"CASE WHEN e.batch_id >= i.batch_id THEN e.{c} ELSE {total} END").alias(c) for c, total in added.items()]
+    return rows.select("i.user_id", *merged, "i._bucket")
+
+
+def add_user_spend(table: str) -> callable:
+    """``foreachBatch`` writer: only the users of a micro-batch change, and a replayed one adds nothing."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spent = user_spend(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        upsert(batch.sparkSession, table, spent, ["user_id"], combine=add_spend)
+
+    return write
+
+
 def run_user_spend(spark: SparkSession, payments: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Keep one row per transaction current (replays ignored) and return per-user totals."""
-    writer = txn_winners(payments).writeStream.outputMode("update").foreachBatch(upsert_batches(table, ["txn_id"], 32))
-    run_available(writer, checkpoint)
-    return user_spend(read_upserted(spark, table))
+    """Keep one row of totals per user current, counting each transaction once."""
+    run_available(new_transactions(payments).writeStream.outputMode("update").foreachBatch(add_user_spend(table)), checkpoint)
+    return read_upserted(spark, table).drop("batch_id")
 
 
 def stream_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = workspace(spark, "stream_user_spend")
     path = table_path(tables_dir, "payments")
     payments = table_stream(spark, path, _schema(spark, path))
-    return run_user_spend(spark, payments, f"{work}/txns", f"{work}/checkpoint")
+    return run_user_spend(spark, payments, f"{work}/users", f"{work}/checkpoint")
 
 
 def latest_per_device(rs: DataFrame) -> DataFrame:

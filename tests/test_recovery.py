@@ -1,5 +1,7 @@
 """Inputs and failures that must not end a job or leave wrong rows behind."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from facetflow.operators.mapping import conform, infer_mapping
 from facetflow.plans.facts import merge_state_batches
 from facetflow.sinks import tables
 from facetflow.sources.messages import decode_readings, decode_simple, readings
+from facetflow.streaming.jobs import add_user_spend, run_user_spend
 from facetflow.streaming.runner import run_available, table_stream
 
 
@@ -82,3 +85,20 @@ def test_streams_read_any_table_layout(spark, tmp_path, layout):
     stream = table_stream(spark, path, "id long, k long")
     run_available(stream.writeStream.format("parquet").option("path", out), str(tmp_path / "checkpoint"))
     assert sorted(tuple(r) for r in spark.read.parquet(out).select("id", "k").collect()) == [(i, i % 3) for i in range(100)]
+
+
+def test_user_totals_count_a_replayed_payment_once(spark, tmp_path):
+    schema = "txn_id string, user_id long, amount double, note string, ts timestamp, received_at timestamp"
+    day = lambda n: datetime(2024, 1, n)
+    first = [("a", 1, 5.0, None, day(1), day(1)), ("a", 1, 7.0, None, day(1), day(1)), ("b", 2, None, None, day(1), day(1)), ("d", None, 1.0, None, None, day(1))]
+    second = [("a", 1, 9.0, None, day(3), day(3)), ("c", 1, 1.0, None, day(2), day(3)), ("b", 2, 4.0, "x", day(3), day(3))]
+    folder, table, checkpoint = (str(tmp_path / n) for n in ("payments", "users", "checkpoint"))
+    expected = {(1, 1, 7.0, day(1)), (2, 1, None, day(1)), (None, 1, 1.0, None)}, {(1, 2, 8.0, day(2)), (2, 1, None, day(1)), (None, 1, 1.0, None)}
+    for rows, totals in zip((first, second), expected):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):  # a restart adds nothing
+            got = run_user_spend(spark, table_stream(spark, folder, schema), table, checkpoint)
+            assert {tuple(r) for r in got.select("user_id", "payments", "total_amount", "last_ts").collect()} == totals
+    # the last micro-batch again, as after a failure before its commit
+    add_user_spend(table)(spark.createDataFrame([("c", 1, 1.0, day(2))], "txn_id string, user_id long, amount double, ts timestamp"), 1)
+    assert spark.read.parquet(table).where("user_id = 1").first().payments == 2
