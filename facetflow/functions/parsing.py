@@ -22,6 +22,32 @@ def int32_text(text: Column) -> Column:
     return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("int"))
 
 
+#: Types that a column of number texts can get, the narrowest first.
+NUMBER_TYPES = ("int", "bigint", "double", "string")
+
+
+def number_text(text: Column) -> Column:
+    """Parse a plain decimal number, with spaces around it or not; null for any other text."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+
+
+def number_type(text: Column) -> Column:
+    """Place in ``NUMBER_TYPES`` of the narrowest type that holds a cell; null for a null cell.
+
+    The largest place of a column's cells is the type of the column.  Integers with spaces
+    around them, numbers beyond 64 bits and 'NaN' need a double.
+    """
+    whole = text.rlike(INTEGER_TEXT)
+    return (
+        F.when(text.isNull(), F.lit(None).cast("int"))
+        .when(whole & text.try_cast("int").isNotNull(), 0)
+        .when(whole & text.try_cast("bigint").isNotNull(), 1)
+        .when(number_text(text).isNotNull() | (text == "NaN"), 2)
+        .otherwise(3)
+    )
+
+
 def blank(text: Column) -> Column:
     """True for null text or text of spaces only."""
     return text.isNull() | (F.trim(text) == "")

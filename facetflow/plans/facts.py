@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from facetflow.functions.formatting import thousands, two_decimals
+from facetflow.functions.parsing import NUMBER_TYPES, number_text, number_type
 from facetflow.operators.aggregate import count_by, distinct_counts, facets, totals, totals_by_each
 from facetflow.operators.quality import enforce, run_checks, not_empty, not_null, in_table
 from facetflow.operators.rank import rank_within, ranked_top_k
@@ -203,6 +204,26 @@ def load_csv_files(spark: SparkSession, path: str, table: str, rejects: str) ->
     return spark.read.parquet(table)
 
 
+def inferred_csv_totals(spark: SparkSession, path: str) -> DataFrame:
+    """State totals of headed fact CSV files, with the type that all Count cells together allow.
+
+    One cell such as 'abc' makes the column text; the numbers among its cells are added up all
+    the same.  Prints the row count, the inferred schema and the ten largest states.
+    """
+    checkpoint_dir(spark)
+    cells = read_csv_by_name(spark, path, list(FACT_HEADER)).withColumnsRenamed(FACT_HEADER)
+    number = number_text(F.col("count_raw"))
+    states = cells.groupBy("state").agg(
+        F.count(F.lit(1)).alias("total_records"), F.sum(number).alias("total_count"), F.avg(number).alias("avg_count"), F.max(number_type(F.col("count_raw"))).alias("kind")
+    ).checkpoint(eager=True)  # one row per state
+    found = states.agg(F.sum("total_records").alias("rows"), F.max("kind").alias("kind")).first()
+    count_type = "string" if found.kind is None else NUMBER_TYPES[found.kind]
+    print("rows:", found.rows or 0, "columns: State string, Color string, Count", count_type)
+    for row in states.orderBy(F.desc_nulls_last("total_count"), "state").limit(10).collect():
+        print(f"{row.state}: {row.total_count}")
+    return states.drop("kind").withColumn("count_type", F.lit(count_type))
+
+
 # --- keyword queries and counts --------------------------------------------------------
 
 

@@ -18,11 +18,6 @@ from pyspark.sql import types as T
 FACT_HEADER = {"State": "state", "Color": "color", "Count": "count_raw"}
 
 
-def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read a CSV and let Spark infer column types (one extra pass over the file)."""
-    return spark.read.csv(path, header=header, inferSchema=True)
-
-
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV with every named column as text, bound by header name.
 

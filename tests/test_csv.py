@@ -2,6 +2,7 @@
 
 import pytest
 
+from facetflow.plans.facts import inferred_csv_totals
 from facetflow.sources.csv import read_csv_by_name
 
 
@@ -16,3 +17,23 @@ def test_cells_go_by_header_name(spark, tmp_path):
     (folder / "d.csv").write_text("State,color,Count\nCA,Red,1\n")
     with pytest.raises(ValueError, match="d.csv lacks the column Color"):
         read_csv_by_name(spark, str(folder), columns)
+
+
+@pytest.mark.parametrize(
+    "cells, count_type, total",
+    [
+        (["1", "-2147483648", ""], "int", -2147483647.0),
+        (["1", "2147483648"], "bigint", 2147483649.0),
+        (["1", " 12 "], "double", 13.0),
+        (["1e3", "NaN"], "double", 1000.0),
+        (["99999999999999999999"], "double", 1e20),
+        (["5", "1_000"], "string", 5.0),
+        (["5", "  "], "string", 5.0),
+        (["5", "1d"], "string", 5.0),
+        ([""], "string", None),
+    ],
+)
+def test_count_gets_one_type_from_all_cells(spark, tmp_path, cells, count_type, total):
+    (tmp_path / "a.csv").write_text("State,Color,Count\n" + "".join(f"CA,Red,{c}\n" for c in cells))
+    row = inferred_csv_totals(spark, str(tmp_path)).first()
+    assert (row.state, row.total_records, row.total_count, row.count_type) == ("CA", len(cells), total, count_type)
