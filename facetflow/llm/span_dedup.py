@@ -4,8 +4,9 @@ The corpus is treated as a De Bruijn graph whose edges are all runs of ``length`
 Consecutive edges that share an anchor (their lowest-hashed short word group) form a
 path.  Paths are joined across documents by hash: copies of a path are settled as one,
 however many edges it has.  Only where different paths meet at an anchor, the graph
-branches, and the edges of one copy of each path are compared one by one.  Source
-coordinates (document, first word, number of edges) then mark the repeated words.
+branches, and the edges of each path are compared one by one, in all places where the
+first document that has the path holds it.  Coordinates (document, first word, number of
+edges) then mark the repeated words.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> tuple[DataFrame, DataFr
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = scratch.keep(texts.where("doc_id is not null").mapInArrow(cut, f"doc_id {ids}, anchor long, path long, start long, edges long"))
-    source = F.min(F.struct("doc_id", "start", "edges"))
+    source = F.min(F.struct("doc_id", "start"))
     distinct = found.groupBy("anchor", "path").agg(source.alias("source"), F.max("doc_id").alias("last_id"))
     distinct = scratch.keep(distinct)
     copied = distinct.where("last_id > source.doc_id").select("anchor", "path", F.col("source.doc_id").alias("first_id"))
@@ -110,17 +111,19 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> tuple[DataFrame, DataFr
 
     branching = distinct.groupBy("anchor").agg(F.count("*").alias("paths"), F.min("source.doc_id").alias("low"), F.max("source.doc_id").alias("high"))
     branching = branching.where("paths > 1 and low < high").select("anchor")
-    branches = distinct.join(branching, "anchor").select("source.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "edges")).alias("spans"))
+    branches = distinct.join(branching, "anchor").select("source.*").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                if not (spans := batch.column(2)[at]).is_valid:
+                if not (starts := batch.column(2)[at]).is_valid:
                     continue
-                spans = spans.values
-                start, count = (spans.field(i).to_numpy() for i in (0, 1))
+                words = (batch.column(1)[at].as_py() or b"").split()
+                _, path, start, count = paths(words, length)
+                # the text may hold the same path again further on
+                chosen = np.isin(path, path[np.isin(start, starts.values.to_numpy())])
+                start, count = start[chosen], count[chosen]
                 edge = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                words = batch.column(1)[at].as_py().split()
                 edge_hash, check = (Rolling(words, base).ranges(edge, edge + length) for base in BASES)
                 name = batch.column(0).take(pa.array(np.full(len(edge), at)))
                 yield pa.RecordBatch.from_arrays([name, _signed(edge_hash), pa.array((check >> np.uint64(33)).astype(np.int32)), pa.array(edge.astype(np.int32))], ["doc_id", "edge", "check", "start"])
