@@ -2,14 +2,15 @@
 
 A document is toxic if any of its sentences is.  Sentence probabilities are joined by
 noisy-or, so labels of whole documents teach which sentences, and which of their words,
-are to blame.
+are to blame.  Sentences with the same telling words are the same evidence and count once
+in a text; many plain sentences thus say no more than one, however long the text is.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a model is fitted on, chosen by hash, and their longest text in characters.
+#: Labelled documents that a model is fitted on, chosen by hash, and characters after which no further text is taken.
 SAMPLE = 8_000
-LONGEST = 30_000
+CHARACTERS = 240_000_000
 #: A word gets a weight if it is in this many more toxic documents than its share of all
 #: would explain: a fixed number, and standard deviations of what chance gives.
 BEYOND_CHANCE = (2, 3)
@@ -37,6 +38,14 @@ def features(word: str) -> tuple[str, ...]:
     return (word, *[word[:n] + "-" for n in STEMS if len(word) >= n])
 
 
+def evidence(text: str, telling: Container[str]) -> dict[tuple[str, ...], int]:
+    """The different groups of telling words and stems that sentences hold, each with the first such sentence."""
+    found = {}
+    for at, part in enumerate(SENTENCES(text.lower())):
+        found.setdefault(tuple(sorted([f for w in set(WORDS(part)) for f in features(w) if f in telling])), at)
+    return found
+
+
 @dataclass
 class ToxicityModel:
     """Log-odds of a sentence: ``bias`` plus the weights of its different words and their stems."""
@@ -44,11 +53,14 @@ class ToxicityModel:
     bias: float
     weights: dict[str, float]
 
-    def sentences(self, text: str) -> np.ndarray:
-        """The probability of each sentence of a text to be toxic."""
-        get = self.weights.get
-        odds = [sum([get(f, 0.0) for w in set(WORDS(s)) for f in features(w)]) for s in SENTENCES(text.lower())]
-        return 1 / (1 + np.exp(-np.clip(np.array(odds) + self.bias, -30, 30)))
+    def judge(self, text: str) -> tuple[float, int]:
+        """The probability of a text to be toxic, and the number of the sentence most likely to be so."""
+        found = evidence(text, self.weights)
+        odds = np.array([0.0, *[sum(map(self.weights.__getitem__, group)) for group in found]]) + self.bias
+        plain, *chances = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        # what a plain sentence has anyway counts once, the others add what they have beyond it
+        beyond = np.maximum(0, np.array(chances) - plain) / (1 - plain)
+        return noisy_or(np.append(beyond, plain)), list(found.values())[int(np.argmax(chances))]
 
 
 def noisy_or(chances: np.ndarray) -> float:
@@ -70,10 +82,9 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     places = {w: i for i, w in enumerate(sorted(telling))}
     words, sentence, document, count = [], [], [], 0
     for at, text in enumerate(texts):
-        for part in SENTENCES(text.lower()):
-            own = [places[f] for w in set(WORDS(part)) for f in features(w) if f in places]
-            words.extend(own)
-            sentence.extend([count] * len(own))
+        for group in evidence(text, places):
+            words.extend(map(places.__getitem__, group))
+            sentence.extend([count] * len(group))
             document.append(at)
             count += 1
     words, sentence, document = (np.array(x, np.int64) for x in (words, sentence, document))
@@ -97,15 +108,22 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(float(values[-1]), {w: float(values[i]) for w, i in places.items()})
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit a model on at most ``sample`` labelled texts of at most ``LONGEST`` characters.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, characters: int = CHARACTERS) -> ToxicityModel:
+    """Fit a model on at most ``sample`` labelled texts, whatever their length.
 
-    The sample is chosen by a hash of doc_id, so that the same tables give the same model.
-    Rows with a null label or text are left out; without both labels every text scores low.
+    The sample is chosen by a hash of doc_id, so that the same tables give the same model;
+    it ends early with the text that brings it to ``characters``.  Rows with a null label
+    or text are left out; without both labels every text scores low.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
-    texts = docs.where(F.char_length("text") <= LONGEST).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sizes = texts.select("doc_id", F.xxhash64("doc_id").alias("hash"), F.char_length("text").alias("size")).toArrow()
+    sizes = sizes.sort_by([("hash", "ascending"), ("doc_id", "ascending")])
+    total = np.cumsum(sizes["size"].to_numpy(), dtype=np.int64)
+    if len(total) and total[-1] > characters:
+        last = sizes["hash"][int(np.searchsorted(total, characters))].as_py()
+        texts = texts.where(F.xxhash64("doc_id") <= last)
     rows = texts.select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     return fit(rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), np.int64) == 1)
 
@@ -120,11 +138,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = [shared.value.sentences(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([noisy_or(c) for c in chances], pa.float64()), pa.array([int(np.argmax(c)) for c in chances], pa.int32())],
-                ["doc_id", "score", "sentence"],
-            )
+            found = [shared.value.judge(t.as_py() or "") for t in batch.column(1)]
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.float64(), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "sentence"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {ids}, score double, sentence int")
