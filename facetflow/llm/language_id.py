@@ -15,16 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetflow.llm.storage import Scratch
 
 ORDER = 5
 BITS = 12  # a letter's code; codes above it are folded
-#: Letter groups that a model keeps for each language, the most frequent first.  All texts
-#: are counted; the bound is on what is sent to every task (about 100 bytes a group).
-CAPACITY = 200_000
 #: A text is rejected above this share of the bits per letter that 999 in 1000 training texts need.
 TOLERANCE = 1.5
 #: Distinct words a worker remembers.
@@ -134,10 +131,12 @@ class Languages:
 
 
 def fit_models(docs: DataFrame) -> Languages:
-    """A model for each language, from the rows of ``docs`` with a text and a lang; none rejects a text yet."""
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "letters")
-    kept = count_groups(docs).withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= CAPACITY)
-    table = kept.select("lang", "letters", "n").orderBy("lang", "letters").toArrow().to_pandas()
+    """A model for each language, from the rows of ``docs`` with a text and a lang; none rejects a text yet.
+
+    The models keep every letter group of the texts and are sent to every task whole, about
+    100 bytes a group.
+    """
+    table = count_groups(docs).orderBy("lang", "letters").toArrow().to_pandas()
     names = sorted(table["lang"].unique())
     models = [CharacterModel(g["letters"].to_numpy(), g["n"].to_numpy()) for _, g in table.groupby("lang", sort=True)]
     return Languages(names, models)
