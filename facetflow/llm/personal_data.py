@@ -28,7 +28,8 @@ IDENTIFIER = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{0,3}[0-9][A-Za-z0-9._/-]{3,}[
 WORDS = re.compile(r"[^\W\d_]+").findall
 #: Characters before an identifier in which its pattern's two words are looked for.
 REACH = 80
-#: A pattern is trusted if it precedes this many different known identifiers, and they are this share of all.
+#: A pattern is trusted if it precedes this many different identifiers that are known or
+#: themselves trusted, and this share of all is sure.
 SUPPORT = 3
 TRUST = 0.8
 ROUNDS = 3
@@ -93,7 +94,8 @@ def trusted_patterns(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     sure = pairs.withColumn("sure", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        patterns = sure.groupBy("pattern").agg(F.avg("sure").alias("trust"), F.sum("seed").alias("seeds")).where(F.col("seeds") >= SUPPORT)
+        support = F.count_if(F.col("sure") >= TRUST).alias("support")
+        patterns = sure.groupBy("pattern").agg(F.avg("sure").alias("trust"), support).where(F.col("support") >= SUPPORT)
         patterns = scratch.keep(patterns)
         # an identifier is as sure as that one of its patterns is right
         names = pairs.where("seed = 0").join(patterns, "pattern").groupBy("name").agg((1 - F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.99)))))).alias("found"))
