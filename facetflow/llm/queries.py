@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetflow.llm import decontamination, exact_dedup, language_id, near_dedup, packing, personal_data, secret_scan, span_dedup, token_files, toxicity
+from facetflow.llm import decontamination, exact_dedup, filter_audit, language_id, near_dedup, packing, personal_data, secret_scan, source_audit, span_dedup, string_dedup, token_files, toxicity
 from facetflow.session import workspace
 from facetflow.sources.tables import read_table
 
@@ -83,3 +83,19 @@ def languages_found(spark: SparkSession, tables: str) -> DataFrame:
     languages = language_id.train(docs.where(~held_out))
     found = language_id.identify(docs, languages)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits")
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their frequent terms, and in which."""
+    return source_audit.source_divergence(read_table(spark, tables, "documents"), least=30, ranks=50)
+
+
+def filter_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """What each filter removes in every order of the filters, and which labelled documents go."""
+    return filter_audit.filter_interactions(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def strings_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte counts and checksum of every document without the strings that earlier documents have."""
+    kept = string_dedup.remove_repeated_strings(read_table(spark, tables, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
