@@ -25,11 +25,11 @@ from facetflow.llm.span_dedup import lowest_within
 from facetflow.llm.storage import Scratch
 
 #: Bytes of an anchor, at most.
-ANCHOR = 12
+ANCHOR = 20
 #: Strings of a text that are hashed at once.
 BLOCK = 1 << 20
 #: Bytes that are sorted together, about; an anchor with more is dealt out string by string.
-GROUP = 1 << 20
+GROUP = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -102,7 +102,7 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     padded = np.concatenate((symbols, np.zeros(reach, np.int64)))
     key = sum(padded[i : i + size] << (9 * (reach - 1 - i)) for i in range(reach))
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if reach >= depth:
             return order
         rank = np.empty(size, np.int64)
@@ -116,7 +116,7 @@ def equal_strings(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     """The suffix order, and where in it each interval of equal first ``length`` symbols starts."""
     order = suffix_order(symbols, length)
     before = symbols[order - 1]  # the Burrows-Wheeler transform
-    extended = np.argsort(before, kind="stable")
+    extended = np.argsort(before.astype(np.uint16), kind="stable")
     first = before[extended]
     own = np.concatenate(([True], first[1:] != first[:-1]))
     starts = own
@@ -136,6 +136,11 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     scratch, ids = Scratch(docs.sparkSession, "string-dedup"), docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, anchor, *_ in runs(*texts_of(batch.column(1)), length):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(anchor.view(np.int64))], ["doc_id", "anchor"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = texts_of(batch.column(1))
@@ -144,8 +149,9 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 columns = [batch.column(0).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, run)), pa.array(start - begins[text]), pa.array(count)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "run", "start", "strings"])
 
+    places = texts.mapInArrow(anchors, f"doc_id {ids}, anchor long").groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = scratch.keep(places.where("low < high").select("anchor"))
     found = texts.mapInArrow(cut, f"doc_id {ids}, anchor long, run long, start long, strings long")
-    shared = scratch.keep(found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor"))
     found = scratch.keep(found.join(shared, "anchor", "left_semi"))
     first = found.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_id"))
     known = scratch.keep(found.join(first, ["anchor", "run"]))
