@@ -27,8 +27,8 @@ from facetflow.llm.storage import Scratch
 #: Bytes of an anchor, at most.
 ANCHOR = 20
 #: Strings of a text that are hashed at once.
-BLOCK = 1 << 20
-#: Bytes that are sorted together, about; an anchor with more is dealt out string by string.
+BLOCK = 1 << 16
+#: Bytes that are sorted together, about.  Strings of an anchor with more are grouped one by one.
 GROUP = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -77,8 +77,10 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.n
         hashes = ByteHashes(data[low : low + BLOCK + length - 1])
         anchors = lowest_within(hashes.every(group), length - group + 1)
         inside = ends[(ends > low) & (ends < low + len(anchors) + length)] - low
-        breaks = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, inside, np.maximum(inside - length + 1, 0)))
-        starts = np.unique(breaks[breaks < len(anchors)])
+        breaks = np.ones(len(anchors) + length, bool)
+        np.not_equal(anchors[1:], anchors[:-1], out=breaks[1 : len(anchors)])
+        breaks[inside] = breaks[np.maximum(inside - length + 1, 0)] = True
+        starts = np.flatnonzero(breaks[: len(anchors)])
         counts = np.diff(np.append(starts, len(anchors)))
         text = np.searchsorted(ends, starts + low, "right")
         whole = starts + low + length <= ends[text]
@@ -169,19 +171,20 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             for doc_id, text, found in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 anchor, start, count, apart = (found.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-                for single in (False, True):
-                    key, at, strings = (x[apart == single] for x in (anchor, start, count))
-                    if single and len(at):  # every string on its own, dealt by its own hash
-                        at = np.repeat(at - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
-                        key, strings = ByteHashes(data).ranges(at, at + length).view(np.int64), np.ones(len(at), np.int64)
-                    for part in range(0, len(at), BLOCK // length):
-                        own = slice(part, part + BLOCK // length)
-                        sizes = strings[own] + length - 1
-                        ends = np.cumsum(sizes)
-                        pieces = data[np.repeat(at[own] - ends + sizes, sizes) + np.arange(ends[-1])]
-                        piece = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate(([0], ends))), pa.py_buffer(pieces)])
-                        names = pa.array([doc_id.as_py()] * len(ends), batch.column(0).type)
-                        yield pa.RecordBatch.from_arrays([pa.array(key[own] % groups), names, pa.array(at[own]), piece.cast(pa.binary())], ["part", "doc_id", "start", "piece"])
+                part = np.where(apart, -1, anchor % groups)
+                if apart.any():  # one piece for every string
+                    count = np.where(apart, count, 1), np.where(apart, 1, count)
+                    start = np.repeat(start - np.cumsum(count[0]) + count[0], count[0]) + np.arange(count[0].sum())
+                    part, count = np.repeat(part, count[0]), np.repeat(count[1], count[0])
+                for low in range(0, len(start), BLOCK // length):
+                    own = slice(low, low + BLOCK // length)
+                    sizes = count[own] + length - 1
+                    ends = np.cumsum(sizes)
+                    pieces = data[np.repeat(start[own] - ends + sizes, sizes) + np.arange(ends[-1])]
+                    offsets = np.concatenate(([0], ends)).astype(np.int32)
+                    piece = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])
+                    names = pa.array([doc_id.as_py()] * len(ends), batch.column(0).type)
+                    yield pa.RecordBatch.from_arrays([pa.array(part[own]), names, pa.array(start[own]), piece], ["part", "doc_id", "start", "piece"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -202,8 +205,12 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         low, high = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
         return pa.table({"doc_id": table.column("doc_id").take(pa.array(piece[low])), "start": pa.array(table.column("start").to_numpy()[piece[low]] + at[low]), "strings": pa.array(high - low)})
 
-    pieces = texts.join(wanted, "doc_id").mapInArrow(read, f"part long, doc_id {ids}, start long, piece binary")
-    return copies.union(pieces.groupBy("part").applyInArrow(compare, f"doc_id {ids}, start long, strings long"))
+    pieces = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(read, f"part long, doc_id {ids}, start long, piece binary"))
+    compared = pieces.where("part >= 0").groupBy("part").applyInArrow(compare, f"doc_id {ids}, start long, strings long")
+    single = pieces.where("part < 0")
+    earlier = single.groupBy("piece").agg(F.min("doc_id").alias("first_id"))
+    single = single.join(earlier, "piece").where("doc_id > first_id").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
+    return copies.union(compared).union(single)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
