@@ -7,64 +7,59 @@ cell can be checked before it is typed (see :mod:`facetflow.operators.typed`).
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Header names of the fact CSV and the line columns they become.
 FACT_HEADER = {"State": "state", "Color": "color", "Count": "count_raw"}
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a headed CSV with every named column as text, bound by header name.
+#: Keeps every cell as it was written, also one that holds quotes, commas or line breaks.
+WHOLE_CELLS = {"header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-    A file whose header names other columns, or the same in another order, fails with an
-    error, so that values are never swapped.  Fails when the path does not exist.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+
+def header_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file on any file system that Spark reads; None if it is empty."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream, codec = path.getFileSystem(conf).open(path), jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def files_by_header(spark: SparkSession, path: str, threads: int = 16) -> dict[str, list[str]]:
+    """The files under ``path`` by their header line; only the start of each file is read."""
+    files = [unquote(file) for file in spark.read.option("recursiveFileLookup", True).text(path).inputFiles()]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(threads) as pool:
+        for file, header in zip(files, pool.map(lambda file: header_line(spark, file), files)):
+            if header is not None:
+                groups[header].append(file)
+    return groups
 
 
 def read_csv_by_name(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headed CSV files, whatever order their columns come in, with the named ones as text.
 
     The files are grouped by their header line, and each group is read in its own column
-    order.  Further columns are ignored.  A file that lacks a named column is refused with
-    a ``ValueError``; one without any line adds nothing.  Empty cells are null.
+    order.  Further columns are ignored.  Cells are kept exactly, line breaks in quotes
+    included (only in files whose lines end in CR LF does such a pair become LF); for that,
+    one task reads a whole file, so very large deliveries should come in several.  Empty cells are null.  A file that lacks a named column is refused
+    with a ``ValueError``; one without any line adds nothing.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), F.monotonically_increasing_id().alias("row")
-    )
-    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
     groups = []
-    for group in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
-        names, files = next(csv.reader([group.header])), [unquote(f) for f in group.files]
+    for header, files in files_by_header(spark, path).items():
+        names = next(csv.reader([header]))
         if missing := [c for c in columns if c not in names]:
             raise ValueError(f"{files[0]} lacks the column {', '.join(missing)}")
-        cells = spark.read.schema(", ".join(f"_{i} string" for i in range(len(names)))).csv(files, header=True, escape='"')
-        groups.append(cells.select(*[F.col(f"_{names.index(c)}").alias(c) for c in columns]))
+        cells = spark.read.schema(", ".join(f"_{i} string" for i in range(len(names)))).csv(files, **WHOLE_CELLS)
+        groups.append(cells.select(*[F.nullif(F.col(f"_{names.index(c)}"), F.lit("")).alias(c) for c in columns]))
     return reduce(DataFrame.union, groups) if groups else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
-
-
-def fact_lines_from_csv(df: DataFrame, file_col: str | None = None) -> DataFrame:
-    """Rename header cells to line columns (state, color, count_raw); keep the file name."""
-    cols = [F.col(src).alias(dst) for src, dst in FACT_HEADER.items()]
-    if file_col is None:
-        cols = [F.col("_metadata.file_name").alias("file_name")] + cols
-    else:
-        cols = [F.col(file_col).alias("file_name")] + cols
-    return df.select(*cols)
-
-
-def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Fact CSV files under ``path`` as lines: file_name, state, color, count_raw."""
-    return fact_lines_from_csv(read_csv_text(spark, path, list(FACT_HEADER)))

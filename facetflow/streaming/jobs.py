@@ -18,6 +18,7 @@ from facetflow.operators.typed import parse_fact_lines
 from facetflow.plans.logs import severity_counts
 from facetflow.plans.sensors import ALERT_COLUMNS, device_bands, threshold_alerts, threshold_alerts_of
 from facetflow.session import checkpoint_dir, workspace
+from facetflow.sources.csv import WHOLE_CELLS
 from facetflow.sources.messages import MESSAGE_SCHEMA, READING_COLUMNS, readings
 from facetflow.sources.tables import table_path
 from facetflow.streaming.runner import run_available, table_stream, upsert_batches
@@ -264,14 +265,15 @@ def threshold_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- a folder of arriving CSV files ---------------------------------------------------------
 
 #: A file whose header differs from the expected one fails instead of swapping columns.
-CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {**WHOLE_CELLS, "enforceSchema": "false"}
 
 
 def csv_folder_stream(spark: SparkSession, folder: str, file_partition: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Fact CSV files arriving in ``folder`` as a stream of lines (file, state, color, count_raw).
 
     ``file`` is the file's name, or the value of folder partition ``file_partition`` when
-    each delivered file is stored as a folder of parts.
+    each delivered file is stored as a folder of parts.  Cells are kept exactly, line breaks
+    in quotes included; one task reads a whole file.
     """
     schema = "State string, Color string, Count string" + (f", {file_partition} string" if file_partition else "")
     raw = table_stream(spark, folder, schema, fmt="csv", max_files_per_trigger=max_files_per_trigger, **CSV_OPTIONS)
