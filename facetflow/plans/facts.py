@@ -7,7 +7,6 @@ exact keywords, so ``'CA'``, ``'ca'`` and ``' CA'`` are different values.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from facetflow.functions.formatting import thousands, two_decimals
 from facetflow.functions.parsing import NUMBER_TYPES, number_text, number_type
 from facetflow.operators.aggregate import count_by, distinct_counts, facets, totals, totals_by_each
+from facetflow.operators.merge import read_upserted, upsert
 from facetflow.operators.quality import enforce, run_checks, not_empty, not_null, in_table
 from facetflow.operators.rank import rank_within, ranked_top_k
 from facetflow.operators.typed import FACT_SCHEMA, accepted_facts, describe_schema, parse_fact_lines
@@ -24,11 +24,13 @@ from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import (
     append,
     bulk_actions,
+    current_version,
     ensure_table,
     export_bulk,
     load_batches,
     read_batches,
     read_bulk,
+    read_current,
     read_jdbc,
     replace,
     table_exists,
@@ -39,8 +41,6 @@ from facetflow.sinks.tables import (
 from facetflow.sources.csv import FACT_HEADER, read_csv_by_name
 from facetflow.sources.tables import read_dataset, read_table
 
-log = logging.getLogger("facetflow")
-
 LINES = "mm_rows"
 STATE_CODES = "state_codes"
 LINE_SCHEMA = "file_name string, line_no int, state string, color string, count_raw string"
@@ -58,13 +58,14 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- CSV -> totals -> two published tables -> verify -> report -------------------------
 
 
-def state_color_totals(accepted: DataFrame, processed_at=None) -> DataFrame:
+def state_color_totals(accepted: DataFrame, processed_at=None, first: int | None = None) -> DataFrame:
     """Per facet ('state', 'color') and key: total_records, total_count, avg_count (states
     only), rank by total_count descending (nulls last, ties by key, null key last) and one
-    processing time for the whole run."""
+    processing time for the whole run.  With ``first`` only that many keys of each facet are
+    kept; every task then drops the others before they are ranked."""
     at = processed_at or datetime.now(timezone.utc)
     t = totals_by_each(accepted, ["state", "color"], "count", avg_for=["state"])
-    ranked = rank_within(t, ["facet"], [F.desc_nulls_last("total_count"), F.asc_nulls_last("key")])
+    ranked = rank_within(t, ["facet"], [F.desc_nulls_last("total_count"), F.asc_nulls_last("key")], k=first)
     return ranked.select(
         "facet", "key", "total_records", "total_count", "avg_count", "rank",
         F.lit(at).cast("timestamp").alias("processed_at"),
@@ -94,7 +95,7 @@ def verify_tables(spark: SparkSession, paths: dict[str, str], fresh: DataFrame |
     computation (facet, key, total_records, total_count), rows missing and extra."""
     rows = []
     for facet, path in paths.items():
-        table = spark.read.parquet(path).select(F.col(facet).alias("key"), "total_records", "total_count")
+        table = read_current(spark, path).select(F.col(facet).alias("key"), "total_records", "total_count")
         documents = table.count()
         top = table.orderBy(F.desc_nulls_last("total_count"), F.asc_nulls_last("key")).limit(3)
         top3 = [r["key"] for r in top.collect()]
@@ -104,7 +105,7 @@ def verify_tables(spark: SparkSession, paths: dict[str, str], fresh: DataFrame |
             missing = expected.exceptAll(table).count()
             extra = table.exceptAll(expected).count()
         rows.append((facet, documents, top3, missing, extra, missing == 0 and extra == 0))
-        log.info("published %s: %d documents, top 3 %s", facet, documents, top3)
+        print(f"published {facet}: {documents} documents, top 3 {top3}")
     schema = "facet string, documents bigint, top3 array<string>, missing bigint, extra bigint, matches boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -142,8 +143,8 @@ def state_color_refresh(spark: SparkSession, tables_dir: str, processed_at=None,
 
 def ranked_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 5 states and top 10 colours by total count, numbered, with report text."""
-    result = state_color_totals(facts(spark, tables_dir))
-    return report_rows(result, {"state": 5, "color": 10})
+    sizes = {"state": 5, "color": 10}
+    return report_rows(state_color_totals(facts(spark, tables_dir), first=max(sizes.values())), sizes)
 
 
 def report_rows(ranked: DataFrame, sizes: dict[str, int]) -> DataFrame:
@@ -184,7 +185,7 @@ def load_typed(spark: SparkSession, lines: DataFrame, table: str, rejects: str)
         "rejected",
     )
     rows = spark.read.parquet(table).count()
-    log.info("typed load: created=%s accepted=%d rejected=%d table rows=%d", created, accepted, rejected, rows)
+    print(f"table {'created' if created else 'kept'}, accepted: {accepted}, rejected: {rejected}, rows now: {rows}")
     return {"accepted": accepted, "rejected": rejected, "table_rows": rows}
 
 
@@ -199,8 +200,7 @@ def typed_index_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_csv_files(spark: SparkSession, path: str, table: str, rejects: str) -> DataFrame:
     """Load headed fact CSV files into the typed table by column name and print the counts."""
     cells = read_csv_by_name(spark, path, list(FACT_HEADER))
-    counts = load_typed(spark, cells.withColumnsRenamed(FACT_HEADER), table, rejects)
-    print("accepted:", counts["accepted"], "rejected:", counts["rejected"])
+    load_typed(spark, cells.withColumnsRenamed(FACT_HEADER), table, rejects)
     return spark.read.parquet(table)
 
 
@@ -304,12 +304,18 @@ def batch_rows(lines: DataFrame) -> DataFrame:
 
 
 def batch_idempotent_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load every file as a batch laid out by batch id; reloading a batch replaces it."""
+    """Load every file as a batch laid out by batch id; reloading a batch replaces it.
+
+    Prints how many batches and rows were loaded, and the rows of the largest ones.
+    """
     table = target or f"{workspace(spark, 'batch_idempotent_load')}/facts_by_batch"
     lines = fact_lines(spark, tables_dir)
     per_batch = load_batches(batch_rows(lines), table, lines.select(F.col("file_name").alias("batch_id")))
+    per_batch = per_batch.checkpoint(eager=True)  # one row per batch
     summary = per_batch.agg(F.count(F.lit(1)).alias("batches"), F.sum("rows").alias("rows")).first()
-    log.info("batch load: %s batches, %s rows", summary["batches"], summary["rows"])
+    print(f"loaded {summary.batches} batches with {summary.rows or 0} rows")
+    for row in per_batch.orderBy(F.desc("rows"), "batch_id").limit(20).collect():
+        print(f"{row.batch_id}: {row.rows} rows")
     return read_batches(spark, table, BATCH_SCHEMA).select("batch_id", "line_no", "state", "color", "count")
 
 
@@ -317,9 +323,10 @@ def merge_state_batches(spark: SparkSession, lines: DataFrame, table: str) -> in
     """Merge the fact lines of batches not yet applied into the state totals at ``table``.
 
     A batch is a file name; its distinct accepted lines add to their state's totals.  What
-    each batch adds is stored under its id beside the table, in one write, and the totals
-    are summed from there.  So applying a batch again changes nothing, and a retry after a
-    failure at any point gives the right totals.  Returns the number of newly applied batches.
+    each batch adds is stored under its id beside the table, in one write; the states whose
+    totals differ from the sums there are then upserted.  So applying a batch again changes
+    nothing, and a retry after a failure at any point gives the right totals.  Returns the
+    number of newly applied batches.
     """
     ledger = f"{table}__batches"
     new = lines.withColumnRenamed("file_name", "batch_id")
@@ -337,7 +344,8 @@ def merge_state_batches(spark: SparkSession, lines: DataFrame, table: str) -> in
     totals = spark.read.parquet(ledger).where("total_records is not null").groupBy("state").agg(
         F.sum("total_records").alias("total_records"), F.sum("total_count").alias("total_count"), F.count(F.lit(1)).alias("batches")
     )
-    replace(totals, table)
+    known = current_version(spark, table) is not None
+    upsert(spark, table, totals.exceptAll(read_upserted(spark, table).select(totals.columns)) if known else totals, ["state"])
     return int(seen.get.get("batches", 0))
 
 
@@ -347,8 +355,8 @@ def state_totals_merge(spark: SparkSession, tables_dir: str, target: str | None
     lines = fact_lines(spark, tables_dir)
     applied = merge_state_batches(spark, lines, table)
     again = merge_state_batches(spark, lines, table)
-    log.info("state totals merge: %d batches applied, %d on the repeat", applied, again)
-    return spark.read.parquet(table)
+    print(f"applied {applied} batches, {again} on the repeat")
+    return read_upserted(spark, table)
 
 
 # --- publishing -------------------------------------------------------------------------
@@ -362,12 +370,12 @@ def bulk_ndjson_export(spark: SparkSession, tables_dir: str, chunk_size: int = 1
     return read_bulk(spark, path)
 
 
-def partitioned_state_write(spark: SparkSession, tables_dir: str, writers: int = 4, target: str | None = None) -> DataFrame:
+def partitioned_state_write(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write facts in one folder per state, then rows and total per state partition."""
     path = target or f"{workspace(spark, 'partitioned_state_write')}/facts_by_state"
     # folders can't tell an empty value from null, so each state's folder name starts with a mark
     keyed = facts(spark, tables_dir).select("color", "count", F.concat(F.lit("="), "state").alias("state_key"))
-    write_partitioned(keyed, path, "state_key", writers)
+    write_partitioned(keyed, path, "state_key")
     back = spark.read.schema("color string, count int, state_key string").parquet(path).withColumn("state", F.expr("substring(state_key, 2)"))
     return back.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("count").cast("bigint")).alias("total_count")

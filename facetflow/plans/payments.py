@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from facetflow.operators.search import search
 from facetflow.session import checkpoint_dir, workspace
-from facetflow.sinks.tables import replace
+from facetflow.sinks.tables import read_current, replace
 from facetflow.sources.tables import read_table
 
 log = logging.getLogger("facetflow")
@@ -128,7 +128,7 @@ def payment_fraud_alerts(spark: SparkSession, tables_dir: str, target: str | Non
     table = target or f"{workspace(spark, 'payment_fraud_alerts')}/alerts"
     checkpoint_dir(spark)
     replace(fraud_alerts(payments_once(spark, tables_dir).checkpoint()), table)
-    alerts = spark.read.parquet(table)
+    alerts = read_current(spark, table)
     for row in alerts.select(F.explode("reasons").alias("reason")).groupBy("reason").count().orderBy("reason").collect():
         print(f"{row['reason']}: {row['count']} alerts")
     return alerts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from facetflow.operators.rank import ranked_top_k
 from facetflow.session import workspace
-from facetflow.sinks.tables import replace
+from facetflow.sinks.tables import read_current, replace
 from facetflow.sources.tables import read_table
 
 
@@ -103,7 +103,7 @@ def order_search_documents(spark: SparkSession, tables_dir: str, target: str | N
     """Publish the order documents for a search index that can't join, replacing the last run's."""
     table = target or f"{workspace(spark, 'order_search_documents')}/documents"
     replace(order_documents(spark, tables_dir), table)
-    return spark.read.parquet(table)
+    return read_current(spark, table)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------

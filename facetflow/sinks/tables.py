@@ -7,10 +7,11 @@ Writes run on the executors; nothing is pulled through the Spark driver.  Counts
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,32 +50,64 @@ def append(df: DataFrame, path: str, name: str = "append") -> int:
     return int(obs.get.get("rows", 0))
 
 
+VERSIONS = "number long, folder string, buckets int"
+
+
+def current_version(spark: SparkSession, path: str) -> Row | None:
+    """The version of a replaceable table that readers see: number, folder and buckets."""
+    log_path = f"{path}/versions"
+    if not table_exists(spark, log_path):
+        return None
+    return spark.read.schema(VERSIONS).parquet(log_path).orderBy(F.desc("number"), "folder").first()
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version, which no reader sees before :func:`switch_to`."""
+    return f"{path}/data/{uuid.uuid4().hex}"
+
+
+def switch_to(spark: SparkSession, path: str, folder: str, buckets: int = 1) -> None:
+    """Make the finished version in ``folder`` the one that readers see, by adding one small file."""
+    current = current_version(spark, path)
+    row = (current.number + 1 if current else 1, folder.rsplit("/", 1)[1], buckets)
+    spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
 def replace(df: DataFrame, path: str, name: str = "replace") -> int:
     """Replace the table at ``path`` with ``df``; returns the rows written.
 
-    The caller should pass a materialised result (for example a checkpointed one) so a
-    failure while computing never leaves the table half written.  A plain Parquet
-    overwrite is still not atomic on every file system.
+    The rows go to a new folder, and readers are switched over once it is complete: a
+    failure at any point leaves the old or the new table whole, and ``df`` may read the
+    table it replaces.  Read it with :func:`read_current`.  Earlier versions stay under
+    ``data``, as readers may still use them, until you delete them.
     """
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    obs, folder = Observation(name), new_version(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    switch_to(df.sparkSession, path, folder)
     return int(obs.get.get("rows", 0))
 
 
-def load_batches(df: DataFrame, path: str, delivered: DataFrame, batch_col: str = "batch_id", writers: int = 4) -> DataFrame:
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that :func:`replace` writes."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    return spark.read.parquet(f"{path}/data/{version.folder}")
+
+
+def load_batches(df: DataFrame, path: str, delivered: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Write rows laid out by ``batch_col``, replacing every batch that ``delivered`` lists.
 
     Dynamic partition overwrite: loading a batch again replaces its folder, so a reload
     never adds rows.  Each delivered batch gets a marker row, which :func:`read_batches`
-    leaves out, so a batch that has no rows any more is emptied.  Each batch is spread over
-    ``writers`` tasks, so one very large batch is still written in parallel.  Returns rows
-    written per delivered batch, read back from the table.
+    leaves out, so a batch that has no rows any more is emptied.  Spark deals out the rows
+    by their measured size: many tasks share a very large batch, and one task writes many
+    small ones.  Returns rows written per delivered batch, read back from the table.
     """
     batches = delivered.select(batch_col).distinct()
     marked = df.withColumn(MARKER, F.lit(False)).unionByName(batches.withColumn(MARKER, F.lit(True)), allowMissingColumns=True)
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers))
     (
-        marked.repartition(F.col(batch_col), spread)
+        marked.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
@@ -89,20 +122,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {MARKER} boolean").parquet(path).where(~F.col(MARKER)).drop(MARKER)
 
 
-def write_partitioned(df: DataFrame, path: str, key: str, writers: int) -> None:
-    """One folder per ``key`` value (null in its own folder), each value's rows spread
-    over ``writers`` files so a hot value is written in parallel.
+def write_partitioned(df: DataFrame, path: str, key: str) -> None:
+    """One folder per ``key`` value (null in its own folder).
 
-    Rows are spread by a hash of the whole row with ``key``, which keeps the layout
-    stable for a rerun of the same input.
+    Spark deals out the rows by their measured size, so that many tasks share a hot value.
     """
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers))
-    (
-        df.repartition(F.col(key), spread)
-        .write.mode("overwrite")
-        .partitionBy(key)
-        .parquet(path)
-    )
+    df.hint("rebalance", key).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
 def write_dataset(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overwrite", **options) -> None:

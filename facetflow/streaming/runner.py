@@ -46,7 +46,7 @@ def run_available(writer, checkpoint: str, timeout_s: int | None = None) -> Stre
     return query
 
 
-def upsert_batches(path: str, keys: Sequence[str], buckets: int = 16, combine=None) -> Callable[[DataFrame, int], None]:
+def upsert_batches(path: str, keys: Sequence[str], combine=None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that upserts each micro-batch into the table at ``path``.
 
     Fed with full current values per key (an update-mode aggregation), a replayed
@@ -54,6 +54,6 @@ def upsert_batches(path: str, keys: Sequence[str], buckets: int = 16, combine=No
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, path, batch, keys, buckets=buckets, combine=combine)
+        upsert(batch.sparkSession, path, batch, keys, combine=combine)
 
     return apply

@@ -7,6 +7,7 @@ import pytest
 from facetflow.operators.quality import CheckFailed, enforce, not_empty, run_checks
 from facetflow.plans import facts, fraud
 from facetflow.plans.payments import payments_once
+from facetflow.sinks.tables import read_current
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
@@ -24,7 +25,7 @@ def test_refresh_reports_its_input(spark, tmp_path, capsys):
     result = facts.state_color_refresh(spark, TABLES, target=str(tmp_path / "totals"))
     printed = capsys.readouterr().out
     assert "count_raw string" in printed and "lines:" in printed and "state 1. " in printed
-    assert result.where("facet = 'state'").count() == spark.read.parquet(str(tmp_path / "totals/state_totals")).count()
+    assert result.where("facet = 'state'").count() == read_current(spark, str(tmp_path / "totals/state_totals")).count()
 
 
 def test_an_empty_table_stops_the_job(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.parsing import int32_text
 from facetflow.operators.mapping import conform, infer_mapping
+from facetflow.operators.merge import read_upserted, upsert
 from facetflow.plans.facts import merge_state_batches
 from facetflow.sinks import tables
 from facetflow.sources.messages import decode_readings, decode_simple, readings
@@ -65,11 +66,11 @@ def test_a_retry_after_a_failure_counts_a_batch_once(spark, tmp_path, monkeypatc
     path = str(tmp_path / "totals")
     lines = spark.createDataFrame([("a.csv", 2, "CA", "Red", "5")], "file_name string, line_no int, state string, color string, count_raw string")
     with monkeypatch.context() as patch:
-        patch.setattr("facetflow.plans.facts.replace", lambda *a: 1 / 0)
+        patch.setattr("facetflow.plans.facts.upsert", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             merge_state_batches(spark, lines, path)
     merge_state_batches(spark, lines, path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("CA", 1, 5, 1)]
+    assert [tuple(r) for r in read_upserted(spark, path).collect()] == [("CA", 1, 5, 1)]
 
 
 @pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
@@ -101,4 +102,48 @@ def test_user_totals_count_a_replayed_payment_once(spark, tmp_path):
             assert {tuple(r) for r in got.select("user_id", "payments", "total_amount", "last_ts").collect()} == totals
     # the last micro-batch again, as after a failure before its commit
     add_user_spend(table)(spark.createDataFrame([("c", 1, 1.0, day(2))], "txn_id string, user_id long, amount double, ts timestamp"), 1)
-    assert spark.read.parquet(table).where("user_id = 1").first().payments == 2
+    assert read_upserted(spark, table).where("user_id = 1").first().payments == 2
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "t"), lambda n: spark.range(n)
+    assert tables.replace(rows(3), path) == 3
+    with pytest.raises(Exception, match="no luck"):
+        tables.replace(rows(1000).select(F.expr("if(id = 999, raise_error('no luck'), id)").alias("id")), path)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "switch_to", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.replace(rows(5), path)
+    assert tables.read_current(spark, path).count() == 3
+    old = tables.read_current(spark, path)
+    tables.replace(old.where("id > 0"), path)  # made from the table itself
+    assert tables.read_current(spark, path).count() == 2 and old.count() == 3
+
+
+def test_buckets_are_split_as_a_table_grows(spark, tmp_path):
+    path, want = str(tmp_path / "t"), {}
+    for step, (low, high) in enumerate([(0, 50), (40, 300), (290, 2000), (7, 9)]):
+        upsert(spark, path, spark.range(low, high).withColumn("step", F.lit(step)), ["id"], bucket_rows=200)
+        want |= {i: step for i in range(low, high)}
+        assert dict(map(tuple, read_upserted(spark, path).collect())) == want
+        assert tables.read_current(spark, path).groupBy("_bucket").count().agg(F.max("count")).first()[0] <= 200
+    before = tables.current_version(spark, path)
+    upsert(spark, path, spark.range(0).withColumn("step", F.lit(9)), ["id"])
+    assert tables.current_version(spark, path) == before and before.buckets > 10
+
+
+@pytest.mark.parametrize("batches", [False, True])
+def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path, batches):
+    rows = spark.range(0, 400_000, 1, 8).select("id", F.when(F.col("id") % 10 < 9, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 7)).alias("key"))
+    path, size = str(tmp_path / "t"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        if batches:
+            tables.load_batches(rows, path, rows, "key")
+        else:
+            tables.write_partitioned(rows, path, "key")
+    finally:
+        spark.conf.unset(size)
+    files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "t").glob("key=*")}
+    assert files.pop("key=hot") >= 4 and max(files.values()) <= 8
+    assert spark.read.parquet(path).where("id is not null").count() == 400_000
