@@ -6,6 +6,7 @@ JSON kind (integer, number, string, boolean, null), so ``"12"`` and ``12`` stay
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,27 +90,26 @@ def conform(
     return parsed.select(*keep, *fields, errors.alias("errors"))
 
 
-# Spark VARIANT type names -> mapping type names.  Integers within 64 bits are BIGINT; every
-# DECIMAL is another number, also one like 2.0 that loses its trailing zeros.
-_TYPE_REWRITES = [
-    (r"DECIMAL\(\d+,\d+\)", "double"),
-    (r"\bDOUBLE\b", "double"),
-    (r"\bFLOAT\b", "double"),
-    (r"\bBIGINT\b", "bigint"),
-    (r"\bBOOLEAN\b", "boolean"),
-    (r"\b(STRING|VARIANT|VOID)\b", "string"),
-    (r"OBJECT<", "struct<"),
-    (r"ARRAY<", "array<"),
-    (r": ", ":"),
-    (r", ", ","),
-]
+#: VARIANT type names and the mapping types they become.  Integers within 64 bits are BIGINT;
+#: every DECIMAL is another number, also one like 2.0 that loses its trailing zeros.
+TYPE_NAMES = {
+    "BIGINT": "bigint", "DECIMAL": "double", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean",
+    "STRING": "string", "VARIANT": "string", "VOID": "string", "OBJECT": "struct", "ARRAY": "array",
+}
+#: A field name with its colon, a type name with its precision, or a comma between fields.
+TYPE_TOKEN = re.compile(r"(?P<field>`(?:[^`]|``)*`|\w+): |(?P<type>\w+)(?:\(\d+,\d+\))?|, ")
+
+
+@F.udf(T.StringType())
+def mapping_type_name(spark_type: str) -> str:
+    """A VARIANT type in mapping terms.  Types are read token by token, so field names stay as they are."""
 
+    def token(found: re.Match) -> str:
+        if found["field"]:
+            return found["field"] + ":"
+        return TYPE_NAMES.get(found["type"], found["type"]) if found["type"] else ","
 
-def mapping_type_name(spark_type: Column) -> Column:
-    out = spark_type
-    for pattern, repl in _TYPE_REWRITES:
-        out = F.regexp_replace(out, pattern, repl)
-    return out
+    return TYPE_TOKEN.sub(token, spark_type)
 
 
 def infer_mapping(df: DataFrame, json_col: str) -> DataFrame:

@@ -35,14 +35,6 @@ def not_null(column: str) -> Rule:
     return Rule("not_null", column, lambda: F.count_if(F.col(column).isNull()))
 
 
-def in_set(column: str, values: Sequence) -> Rule:
-    """Failing = rows whose non-null ``column`` is not one of ``values`` (a short list)."""
-    return Rule(
-        "allowed_values", column,
-        lambda: F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(list(values))),
-    )
-
-
 def in_table(column: str, allowed: DataFrame, key: str) -> Rule:
     """Failing = rows whose non-null ``column`` is not exactly a value of ``allowed[key]``."""
     marker = f"_allowed_{column}"

@@ -17,14 +17,9 @@ def sort_by(df: DataFrame, measure: str, ties: Sequence[str] = ()) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_last(t) for t in ties])
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``."""
-    return df.orderBy(*order).limit(k)
-
-
-def preview(df: DataFrame, n: int = 10, order: Sequence[Column] = ()) -> DataFrame:
-    """First ``n`` rows, ordered when an order is given; call ``show``/``toPandas`` after this."""
-    return df.orderBy(*order).limit(n) if order else df.limit(n)
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows; of a sorted table, each task hands on only its own first ones."""
+    return df.limit(n)
 
 
 def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

@@ -6,8 +6,6 @@ avg_value float, created_at date, is_active boolean) but arrive dirty.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import append, ensure_table
 from facetflow.sources.tables import read_table
 
-log = logging.getLogger("facetflow")
-
 DOCS = "index_docs"
 ERROR_NAMES = ["_json"] + [name for name, _ in SIX_TYPE_MAPPING]
 
@@ -31,29 +27,36 @@ def raw_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DOCS)
 
 
-def conform_six_type_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conformed_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document converted to the six-type mapping, with the fields that did not fit."""
     return conform(raw_docs(spark, tables_dir), "body", keep=("source_file", "line_no"))
 
 
-def load_conformed(spark: SparkSession, conformed: DataFrame, table: str, rejects: str) -> dict[str, int]:
-    """Create the typed table if absent, append rows with no error, write the others as
-    rejects with their errors; returns the counts."""
+def load_conformed(spark: SparkSession, conformed: DataFrame, table: str, rejects: str) -> DataFrame:
+    """Create the typed table if absent, append rows with no error to it, write the others
+    as rejects with their errors and print the counts; returns the conformed rows."""
     ensure_table(spark, table, mapping_schema(SIX_TYPE_MAPPING))
     names = [name for name, _ in SIX_TYPE_MAPPING]
     checkpoint_dir(spark)
     conformed = conformed.checkpoint(eager=True)
     accepted = append(conformed.where(F.size("errors") == 0).select(*names), table, "accepted_docs")
     rejected = append(conformed.where(F.size("errors") > 0), rejects, "rejected_docs")
-    log.info("six-type load: accepted=%d rejected=%d", accepted, rejected)
-    return {"accepted": accepted, "rejected": rejected}
+    print(f"accepted {accepted} documents, rejected {rejected}")
+    return conformed
+
+
+def conform_six_type_docs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Convert every document to the six-type mapping and store it in the typed table or,
+    with the fields that did not fit, among the rejects; returns all converted rows."""
+    work = target or workspace(spark, "conform_six_type_docs")
+    return load_conformed(spark, conformed_docs(spark, tables_dir), f"{work}/docs", f"{work}/rejects")
 
 
 def six_type_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load conformed documents into the typed table, then its row count and the top-10
     state and is_active facets."""
     work = workspace(spark, "six_type_index_load")
-    load_conformed(spark, conform_six_type_docs(spark, tables_dir), f"{work}/docs", f"{work}/rejects")
+    conform_six_type_docs(spark, tables_dir, work)
     table = spark.read.parquet(f"{work}/docs")
     rows = table.count()
     flags = table.select("state", F.when(F.col("is_active"), "true").when(~F.col("is_active"), "false").alias("is_active"))
@@ -64,7 +67,7 @@ def six_type_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doc_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per failing field (and 'none' for clean rows), with their share of all rows."""
-    conformed = conform_six_type_docs(spark, tables_dir)
+    conformed = conformed_docs(spark, tables_dir)
     labels = F.when(F.size("errors") == 0, F.array(F.lit("none"))).otherwise(F.array_distinct("errors"))
     per_error = conformed.select(F.explode(labels).alias("error"))
     counts = per_error.groupBy("error").agg(F.count(F.lit(1)).alias("rows"))

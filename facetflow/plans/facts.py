@@ -18,7 +18,7 @@ from facetflow.functions.parsing import NUMBER_TYPES, number_text, number_type
 from facetflow.operators.aggregate import count_by, distinct_counts, facets, totals, totals_by_each
 from facetflow.operators.merge import read_upserted, upsert
 from facetflow.operators.quality import enforce, run_checks, not_empty, not_null, in_table
-from facetflow.operators.rank import rank_within, ranked_top_k
+from facetflow.operators.rank import preview, rank_within, ranked_top_k, sort_by
 from facetflow.operators.typed import FACT_SCHEMA, accepted_facts, describe_schema, parse_fact_lines
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import (
@@ -97,7 +97,7 @@ def verify_tables(spark: SparkSession, paths: dict[str, str], fresh: DataFrame |
     for facet, path in paths.items():
         table = read_current(spark, path).select(F.col(facet).alias("key"), "total_records", "total_count")
         documents = table.count()
-        top = table.orderBy(F.desc_nulls_last("total_count"), F.asc_nulls_last("key")).limit(3)
+        top = preview(sort_by(table, "total_count", ["key"]), 3)
         top3 = [r["key"] for r in top.collect()]
         missing = extra = None
         if fresh is not None:
@@ -219,7 +219,7 @@ def inferred_csv_totals(spark: SparkSession, path: str) -> DataFrame:
     found = states.agg(F.sum("total_records").alias("rows"), F.max("kind").alias("kind")).first()
     count_type = "string" if found.kind is None else NUMBER_TYPES[found.kind]
     print("rows:", found.rows or 0, "columns: State string, Color string, Count", count_type)
-    for row in states.orderBy(F.desc_nulls_last("total_count"), "state").limit(10).collect():
+    for row in preview(sort_by(states, "total_count", ["state"])).collect():
         print(f"{row.state}: {row.total_count}")
     return states.drop("kind").withColumn("count_type", F.lit(count_type))
 
@@ -314,7 +314,7 @@ def batch_idempotent_load(spark: SparkSession, tables_dir: str, target: str | No
     per_batch = per_batch.checkpoint(eager=True)  # one row per batch
     summary = per_batch.agg(F.count(F.lit(1)).alias("batches"), F.sum("rows").alias("rows")).first()
     print(f"loaded {summary.batches} batches with {summary.rows or 0} rows")
-    for row in per_batch.orderBy(F.desc("rows"), "batch_id").limit(20).collect():
+    for row in preview(sort_by(per_batch, "rows", ["batch_id"]), 20).collect():
         print(f"{row.batch_id}: {row.rows} rows")
     return read_batches(spark, table, BATCH_SCHEMA).select("batch_id", "line_no", "state", "color", "count")
 

@@ -8,8 +8,6 @@ payments whose txn_id is not a multiple of 5; those that are form the held-out s
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,9 +18,8 @@ from pyspark.sql import functions as F
 
 from facetflow.functions.text import terms
 from facetflow.plans.payments import payments_once
-from facetflow.session import checkpoint_dir, workspace
-
-log = logging.getLogger("facetflow")
+from facetflow.session import WORK_SUBDIR, checkpoint_dir
+from facetflow.sinks.tables import current_version, new_version, switch_to
 
 CATEGORICAL = ["channel", "country", "currency"]
 NOTE_WORDS = ["chargeback", "urgent", "gift", "refund", "card"]
@@ -84,7 +81,7 @@ def train_fraud_model(spark: SparkSession, payments: DataFrame, model_path: str)
     model.write().overwrite().save(model_path)
     test = model.transform(labelled.where(held_out(labelled)))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
-    log.info("fraud model saved to %s; held-out AUC %.4f", model_path, auc)
+    print(f"fraud model saved to {model_path}, held-out AUC {auc:.4f}")
     return model, auc, feats
 
 
@@ -94,21 +91,29 @@ def score(df: DataFrame, model: PipelineModel) -> DataFrame:
     return out.withColumn("probability", vector_to_array("probability")[1])
 
 
-def fraud_model_train(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train the classifier and give every payment (one per txn_id) a fraud probability."""
-    payments = payments_once(spark, tables_dir)
-    path = model_path or f"{workspace(spark, 'fraud_model')}/model"
-    model, _, features = train_fraud_model(spark, payments, path)
+def model_store(spark: SparkSession) -> str:
+    """Where trained models are kept for later scoring runs."""
+    return f"{checkpoint_dir(spark)}/{WORK_SUBDIR}/fraud-models"
+
+
+def fraud_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the classifier, make it the stored model, and give every payment (one per
+    txn_id) a fraud probability."""
+    folder = new_version(model_store(spark))
+    model, _, features = train_fraud_model(spark, payments_once(spark, tables_dir), folder)
+    switch_to(spark, model_store(spark), folder)
     return score(features, model).select("txn_id", "probability")
 
 
 def fraud_model_score(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Add a prediction column to payments from a saved model (trained first when no path is given)."""
-    payments = payments_once(spark, tables_dir)
+    """Add fraud probability and prediction to every payment with a saved model.
+
+    Without a path the stored model that was trained last is used; one is trained only if
+    there is none yet.
+    """
     if model_path is None:
-        model_path = f"{workspace(spark, 'fraud_model')}/model"
-        _, _, features = train_fraud_model(spark, payments, model_path)
-    else:
-        features = fraud_features(payments)
-    model = PipelineModel.load(model_path)
-    return score(features, model).select("txn_id", "user_id", "probability", "prediction")
+        if current_version(spark, model_store(spark)) is None:
+            fraud_model_train(spark, tables_dir)
+        model_path = f"{model_store(spark)}/data/{current_version(spark, model_store(spark)).folder}"
+    features = fraud_features(payments_once(spark, tables_dir))
+    return score(features, PipelineModel.load(model_path)).select("txn_id", "user_id", "probability", "prediction")

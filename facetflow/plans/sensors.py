@@ -9,8 +9,6 @@ against a registry whose size has been checked.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from facetflow.sources.messages import (
     READING_COLUMNS,
     decode_readings,
     decode_simple,
+    message_text,
     read_messages,
     readings,
     to_messages,
@@ -30,8 +29,6 @@ from facetflow.sources.messages import (
 )
 from facetflow.sources.tables import read_table, table_path
 
-log = logging.getLogger("facetflow")
-
 TOPIC_TABLE = "sensor_messages"
 DEVICES = "devices"
 
@@ -57,7 +54,7 @@ def split_messages(spark: SparkSession, messages: DataFrame, readings_path: str,
         quarantine_path,
         "quarantine",
     )
-    log.info("sensor decode: read=%d decoded=%d quarantined=%d", n_ok + n_bad, n_ok, n_bad)
+    print(f"read {n_ok + n_bad} messages, decoded {n_ok}, quarantined {n_bad}")
     return {"read": n_ok + n_bad, "decoded": n_ok, "quarantined": n_bad}
 
 
@@ -78,13 +75,13 @@ def sensor_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic: messages, JSON objects, other, distinct partitions, first and last broker time."""
-    m = topic_messages(spark, tables_dir)
-    is_obj = P.is_json_object(P.parse_json(F.col("value").cast("string")))
-    return m.groupBy("topic").agg(
+    """Per topic: messages, JSON objects in UTF-8, other, distinct partitions, first and last broker time."""
+    is_object = P.is_json_object(P.parse_json(message_text(F.col("value"))))
+    messages = topic_messages(spark, tables_dir).select("topic", "partition", "timestamp", is_object.cast("int").alias("is_object"))
+    return messages.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(is_obj).alias("json_objects"),
-        F.count_if(~is_obj).alias("other"),
+        F.sum("is_object").alias("json_objects"),
+        F.sum(1 - F.col("is_object")).alias("other"),
         F.count_distinct("partition").alias("partitions"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
@@ -222,7 +219,7 @@ def sensor_topic_roundtrip(
         raise MalformedMessage(f"{bad.get['n']} malformed messages on the topic")
     back = read_messages(spark, f"{work}/topic")
     for row in back.groupBy("topic").count().collect():
-        log.info("topic %s: %d messages", row["topic"], row["count"])
+        print(f"topic {row['topic']}: {row['count']} messages")
     return decoded
 
 

@@ -71,6 +71,10 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
     A reading is a JSON object with a JSON-integer ``id``.  temperature, lat and lon must
     be JSON numbers (else null); ``ts`` is ISO-8601 text or epoch milliseconds (else null).
+    An object that repeats a key is not taken for JSON.
+
+    The decoded columns pass through a one-row array, which keeps later filters above the
+    decoding; pushed below it, a filter would parse each message many times.
     """
     fields = ["id", "name", "temperature", "ts", "lat", "lon"]
     j = P.with_json_fields(messages, message_text(F.col("value")), fields)
@@ -88,7 +92,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
         .when(~F.coalesce(doc_type.startswith("OBJECT"), F.lit(False)), F.lit("not a JSON object"))
         .when(device.isNull(), F.lit("id is not a JSON integer"))
     )
-    return j.select(
+    decoded = j.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"), "key", "value",
         device.alias("device_id"),
         P.typed(v("name"), t("name"), "string").alias("name"),
@@ -98,6 +102,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
         P.typed(v("lon"), t("lon"), "number").alias("lon"),
         reason.alias("_reason"),
     )
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 READING_COLUMNS = [
@@ -106,14 +111,8 @@ READING_COLUMNS = [
 
 
 def readings(messages: DataFrame) -> DataFrame:
-    """Decoded readings only, one per decodable message (repeats kept).
-
-    The decoded columns pass through a one-row array, which keeps the filter above the
-    decoding; pushed below it, the filter would parse each message many times.
-    """
-    decoded = decode_readings(messages).select(*READING_COLUMNS, "_reason")
-    once = decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
-    return once.where(F.col("_reason").isNull()).select(*READING_COLUMNS)
+    """Decoded readings only, one per decodable message (repeats kept)."""
+    return decode_readings(messages).where(F.col("_reason").isNull()).select(*READING_COLUMNS)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -126,12 +125,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def decode_simple(messages: DataFrame) -> DataFrame:
     """Lenient decode: id, name, temperature of JSON-object values and a malformed flag for
     any value that is not UTF-8 text of a JSON object."""
-    v = P.parse_json(message_text(F.col("value")))
-    obj = P.is_json_object(v)
-    return messages.select(
-        "topic", "partition", "offset",
-        F.when(obj, P.json_bigint(P.json_field(v, "id"))).alias("id"),
-        F.when(obj, P.json_string(P.json_field(v, "name"))).alias("name"),
-        F.when(obj, P.json_double(P.json_field(v, "temperature"))).alias("temperature"),
-        (~obj).alias("malformed"),
+    j = P.with_json_fields(messages, message_text(F.col("value")), ["id", "name", "temperature"])
+    field = lambda name, kind: P.typed(F.col(f"_j_{name}"), F.col(f"_jt_{name}"), kind).alias(name)
+    is_object = F.coalesce(F.col("_jt").startswith("OBJECT"), F.lit(False))
+    return j.select(
+        "topic", "partition", "offset", field("id", "integer"), field("name", "string"), field("temperature", "number"), (~is_object).alias("malformed")
     )

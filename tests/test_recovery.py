@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from facetflow.functions.parsing import int32_text
 from facetflow.operators.mapping import conform, infer_mapping
 from facetflow.operators.merge import read_upserted, upsert
+from facetflow.plans import documents, sensors
 from facetflow.plans.facts import merge_state_batches
 from facetflow.sinks import tables
 from facetflow.sources.messages import decode_readings, decode_simple, readings
@@ -147,3 +148,25 @@ def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path, batches):
     files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "t").glob("key=*")}
     assert files.pop("key=hot") >= 4 and max(files.values()) <= 8
     assert spark.read.parquet(path).where("id is not null").count() == 400_000
+
+
+def test_field_names_never_change_in_a_mapping(spark):
+    body = '{"DOUBLE": {"DOUBLE": 1.5, "x, y: BIGINT": [true], "ARRAY": [{"VOID": null}]}, "STRING": 1}'
+    got = infer_mapping(spark.createDataFrame([(body,)], "body string"), "body").collect()
+    assert {r.field: r.field_type for r in got} == {"DOUBLE": "struct<ARRAY:array<struct<VOID:string>>,DOUBLE:double,`x, y: BIGINT`:array<boolean>>", "STRING": "bigint"}
+
+
+def test_topic_counts_take_only_utf8_for_json(spark, tmp_path):
+    values = [b'{"id": 1}', b'{"name": "\xff\xfe"}', b"text", None]
+    rows = [("t", 0, i, datetime(2024, 1, 1), None, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary").write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    found = sensors.topic_message_counts(spark, str(tmp_path)).first()
+    assert (found.messages, found.json_objects, found.other) == (4, 1, 3)
+
+
+def test_conformed_documents_are_stored(spark, tmp_path):
+    rows = [("a", 1, '{"state": "CA", "count": "7"}'), ("a", 2, '{"count": "x"}'), ("a", 3, "no")]
+    spark.createDataFrame(rows, "source_file string, line_no int, body string").write.parquet(str(tmp_path / "index_docs.parquet"))
+    assert documents.conform_six_type_docs(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
+    assert [(r.state, r["count"]) for r in spark.read.parquet(str(tmp_path / "out/docs")).collect()] == [("CA", 7)]
+    assert {(r.line_no, *r.errors) for r in spark.read.parquet(str(tmp_path / "out/rejects")).collect()} == {(2, "count"), (3, "_json")}
