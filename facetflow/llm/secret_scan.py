@@ -18,6 +18,8 @@ HEX = r"[0-9a-f]{16,}+"
 #: Strings that are searched for random windows.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+#: Characters of a long string that are searched before the next ones.
+PIECE = 500
 #: Characters of a class, and the bits per character from which a window of it is random.
 #: Random windows have about 3.5 bits in hexadecimal and 4.0 in the larger classes.
 CLASSES = (
@@ -58,9 +60,9 @@ def highest_entropy(string: Column, characters: str) -> Column:
     """
     terms = F.array(*[F.lit(n * _log2(n)) for n in range(WINDOW + 2)])
 
-    def step(state: Column, at: Column) -> Column:
-        into = F.instr(F.lit(characters), F.substring(string, at, F.lit(1)))
-        out = F.when(at > WINDOW, F.instr(F.lit(characters), F.substring(string, at - WINDOW, F.lit(1)))).otherwise(0)
+    def step(places: Column, state: Column, at: Column) -> Column:
+        into = F.get(places, at - 1)
+        out = F.when(at > WINDOW, F.get(places, at - 1 - WINDOW)).otherwise(0)
         left = F.when(out > 0, F.get(state["counts"], out - 1)).otherwise(0)
         less = F.when(out > 0, F.get(terms, left - 1) - F.get(terms, left)).otherwise(0.0)
         held = F.get(state["counts"], into - 1) - F.when(into == out, 1).otherwise(0)
@@ -70,24 +72,39 @@ def highest_entropy(string: Column, characters: str) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"), F.lit(WINDOW * _log2(WINDOW)).alias("lowest"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(string)), start, step, lambda s: _log2(WINDOW) - s["lowest"] / WINDOW)
+    places = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(characters), c))
+    search = lambda places: F.aggregate(F.sequence(F.lit(1), F.char_length(string)), start, lambda s, at: step(places, s, at), lambda s: _log2(WINDOW) - s["lowest"] / WINDOW)
+    return F.element_at(F.transform(F.array(places), search), 1)  # cut into characters only once
 
 
 def _log2(n: int) -> float:
     return log2(n) if n else 0.0
 
 
+def pieces(string: Column) -> Column:
+    """The string in pieces that overlap so that every window lies in one of them."""
+    return F.regexp_extract_all(string, F.lit(f"(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+
+
 def is_random(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Whether a window of the string is as random as keys of its character class are."""
+    """Whether a window of the string is as random as keys of its character class are.
+
+    The search ends at the first piece that has such a window, and takes time in
+    proportion to the length of the string at most.
+    """
     harmless = F.lit(False)
     for pattern in allowed:
         harmless = harmless | string.rlike(pattern)
     by_class = F.when(harmless, F.lit(False))
     for characters, bits in CLASSES:
-        by_class = by_class.when(string.rlike(f"^[{characters.replace('-', '')}-]+$" if "-" in characters else f"^[{characters}]+$"), highest_entropy(string, characters) >= bits)
+        by_class = by_class.when(string.rlike(f"^[{characters.replace('-', '')}-]+$" if "-" in characters else f"^[{characters}]+$"), F.exists(pieces(string), _has_entropy(characters, bits)))
     return by_class.otherwise(F.lit(False))
 
 
+def _has_entropy(characters: str, bits: float):
+    return lambda piece: highest_entropy(piece, characters) >= bits
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """One row (doc_id, secrets) for each row of ``docs``.
 
@@ -95,7 +112,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     of kind: assign (a value of 12 or more characters given to a name like "password"),
     access (key ids of 18 or more characters), hex (16 or more hexadecimal digits) and
     random (any other string with a window of high entropy).  Positions are code points,
-    the end exclusive.  Null and empty texts have none.
+    the end exclusive.  Null and empty texts have none, repeated rows the same ones, and
+    an empty table gives no rows.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = text.select(
