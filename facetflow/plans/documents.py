@@ -13,8 +13,9 @@ from facetflow.functions import parsing as P
 from facetflow.functions.parsing import is_json_object, json_field, json_string, parse_json
 from facetflow.operators.aggregate import facets
 from facetflow.operators.mapping import SIX_TYPE_MAPPING, conform, infer_mapping, mapping_schema
-from facetflow.operators.search import search, term_frequencies
 from facetflow.operators.rank import ranked_top_k
+from facetflow.operators.search import search, term_frequencies
+from facetflow.operators.search_index import add_files, search_index
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import append, ensure_table
 from facetflow.sources.tables import read_table
@@ -115,6 +116,18 @@ def doc_text_search(spark: SparkSession, tables_dir: str, query: str = "late del
     return hits.select("rank", "source_file", "line_no", "score")
 
 
+SEARCHES = ["late delivery refund", "Gateway firmware UPDATE", "damaged shipment, return", "temperature", "candy chocolate coffee"]
+
+
+def doc_search_index(spark: SparkSession, tables_dir: str, index: str | None = None) -> DataFrame:
+    """Put all files of documents into a stored term index and answer the ``SEARCHES`` from it."""
+    index = index or f"{workspace(spark, 'doc_search_index')}/index"
+    checkpoint_dir(spark)
+    docs = described_docs(spark, tables_dir).withColumnRenamed("description", "text").checkpoint()
+    add_files(spark, index, docs, delivered=raw_docs(spark, tables_dir))
+    return search_index(spark, index, SEARCHES)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
 # Distinct documents that are JSON objects with a string description, and their terms:
@@ -156,6 +169,26 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, source_file, line_no) AS INT
 FROM scored WHERE score > 0 ORDER BY score DESC, source_file, line_no LIMIT 10
 """
 
+# The five searches, each over all documents, scored as in DOC_TEXT_SEARCH_SQL.
+DOC_SEARCH_INDEX_SQL = DOC_TERMS_SQL + """
+, searches AS (SELECT unnest(['late delivery refund', 'Gateway firmware UPDATE', 'damaged shipment, return', 'temperature', 'candy chocolate coffee']) AS query),
+q AS (SELECT DISTINCT query, unnest(list_transform(regexp_extract_all(query, '[\\p{L}\\p{N}]+'), lambda t: lower(t))) AS term FROM searches),
+stats AS (SELECT count(*) AS n, avg(len(terms)) AS avgdl FROM toks),
+tf AS (
+  SELECT source_file, line_no, dl, term, count(*) AS tf
+  FROM (SELECT source_file, line_no, len(terms) AS dl, unnest(terms) AS term FROM toks) GROUP BY ALL
+),
+df AS (SELECT term, count(*) AS nt FROM tf GROUP BY term),
+scored AS (
+  SELECT query, source_file, line_no,
+         sum(ln(1 + (n - nt + 0.5) / (nt + 0.5)) * tf.tf * 2.2 / (tf.tf + 1.2 * (0.25 + 0.75 * dl / avgdl))) AS score
+  FROM tf JOIN df USING (term) JOIN q USING (term), stats GROUP BY ALL
+)
+SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, source_file, line_no) AS INTEGER) AS rank,
+       source_file, line_no, score, count(*) OVER (PARTITION BY query) AS hits
+FROM scored QUALIFY rank <= 10
+"""
+
 # Six-type conform: per field its JSON type (NULL when absent, 'NULL' for JSON null) and
 # value under the mapping; a present, non-null field whose value does not fit is an error.
 CONFORM_SQL = """

@@ -52,6 +52,7 @@ CASES = [
     (jobs.sensor_stream_resume, sensors.SENSOR_STREAM_RESUME_SQL),
     (documents.doc_term_frequencies, documents.DOC_TERM_FREQUENCIES_SQL),
     (documents.doc_text_search, documents.DOC_TEXT_SEARCH_SQL),
+    (documents.doc_search_index, documents.DOC_SEARCH_INDEX_SQL),
     (payments.payment_text_search, payments.PAYMENT_TEXT_SEARCH_SQL),
     (logs.log_text_search, logs.LOG_TEXT_SEARCH_SQL),
     (documents.conform_six_type_docs, documents.CONFORM_SIX_TYPE_DOCS_SQL),
