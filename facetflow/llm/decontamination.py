@@ -9,6 +9,8 @@ miss no passage of 13 words with up to two changed ones.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +18,32 @@ from pyspark.sql import functions as F
 #: Word positions that count (1) and that are ignored (0).
 MASKS = ("11101011", "110100111")
 #: A passage is contaminated if this many words in a row agree with an item in
-#: ``AGREE`` of their places.  Shorter items have to occur whole and unchanged.
+#: ``AGREE`` of their places.  Of a shorter item all words count, in the same share.
 STRETCH = 13
 AGREE = 0.8
-#: Items with fewer words prove nothing and are left out.
-SHORTEST = 5
 #: Words of the benchmark items that are sent to every task at once (about 50 bytes each).
 BLOCK = 500_000
 
 
+#: Scripts without spaces between words; each of their letters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_hashes(text: Column) -> Column:
     """Hashes of the lower-case words of a text: its runs of letters and digits."""
-    return F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    return F.transform(F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+
+
+def short_masks(size: int) -> list[str]:
+    """Masks that miss no item of ``size`` words with the share of changed words it may have.
+
+    The words are cut into parts, two more than words may change, and each mask ignores as
+    many parts as words may change; one of them ignores every changed word.
+    """
+    changes = size - ceil(size * AGREE)
+    parts = [i * (changes + 2) // size if changes else 0 for i in range(size)]
+    return ["".join("0" if part in ignored else "1" for part in parts) for ignored in combinations(range(changes + 2), changes)] if changes else ["1" * size]
 
 
 def _seeds(words: str, at: str, masks: list[str]) -> Column:
@@ -49,15 +65,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, start (the passage's first word in the document), words
     (its length) and equal (how many of its words agree with the item).  Case and
     punctuation do not count.  Null and empty texts hold nothing; repeated rows of
-    either table change nothing.
+    either table change nothing.  Items of all lengths are searched, but short ones make
+    the search larger, by up to six more seeds a word for every length that occurs.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SHORTEST).distinct()
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
     sizes = items.agg(F.sum(F.size("item")), F.collect_set(F.when(F.size("item") < STRETCH, F.size("item")))).first()
     blocks = -(-(sizes[0] or 0) // BLOCK)
-    short = {n: "1" * n for n in sorted(sizes[1])}
-    masks = [*MASKS, *short.values()]
+    masks = [*MASKS, *(mask for size in sorted(sizes[1]) for mask in short_masks(size))]
 
-    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("doc")).where(F.size("doc") >= SHORTEST)
+    texts = docs.select("doc_id", word_hashes(F.col("text")).alias("doc")).where(F.size("doc") > 0)
     seeds = texts.select("doc_id", "doc", _positions("doc").alias("at")).select("doc_id", "doc", "at", F.explode(_seeds("doc", "at", masks)).alias("seed"))
     own = items.select("item_id", "item", _positions("item").alias("place"))
     own = own.select("item_id", "item", "place", F.explode(_seeds("item", "place", masks)).alias("seed")).where("seed is not null")
@@ -81,8 +97,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     best = hits.select("doc_id", "item_id", shift.alias("shift"), width.alias("width"), same.alias("same")).distinct()
     best = best.select("doc_id", "item_id", "shift", "width", F.array_max(windows).alias("best"))
-    needed = F.when(F.col("width") < STRETCH, F.col("width")).otherwise(F.ceil(F.col("width") * AGREE))
-    passages = best.where(F.col("best.equal") >= needed).select(
+    passages = best.where(F.col("best.equal") >= F.ceil(F.col("width") * AGREE)).select(
         "doc_id", "item_id", F.struct(F.col("best.equal").alias("equal"), "width", (F.col("shift") - F.col("best.place")).alias("start")).alias("hit")
     )
     return passages.groupBy("doc_id", "item_id").agg(F.max("hit").alias("hit")).select(

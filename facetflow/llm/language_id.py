@@ -9,6 +9,7 @@ that need more than the language's own training texts nearly ever do are rejecte
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +27,9 @@ BITS = 12  # a letter's code; codes above it are folded
 TOLERANCE = 1.5
 #: Distinct words a worker remembers.
 REMEMBERED = 1_000_000
-LETTERS = re.compile(r"[^\W\d_]+").findall
+#: Number signs such as fractions and Roman numerals, which are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+").findall
 UNKNOWN = "und"
 
 
