@@ -56,16 +56,25 @@ class ToxicityModel:
     def judge(self, text: str) -> tuple[float, int]:
         """The probability of a text to be toxic, and the number of the sentence most likely to be so."""
         found = evidence(text, self.weights)
-        odds = np.array([0.0, *[sum(map(self.weights.__getitem__, group)) for group in found]]) + self.bias
-        plain, *chances = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        # what a plain sentence has anyway counts once, the others add what they have beyond it
-        beyond = np.maximum(0, np.array(chances) - plain) / (1 - plain)
-        return noisy_or(np.append(beyond, plain)), list(found.values())[int(np.argmax(chances))]
+        telling = np.array([sum(map(self.weights.__getitem__, group)) for group in found])
+        none = np.zeros(len(found), np.int64)
+        return float(-np.expm1(log_clean(self.bias, telling, none, 1)[0][0])), list(found.values())[int(np.argmax(telling))]
 
 
-def noisy_or(chances: np.ndarray) -> float:
-    """The probability that at least one of independent events happens."""
-    return float(-np.expm1(np.log1p(-np.minimum(chances, 1 - 1e-12)).sum()))
+def chance_of(odds: np.ndarray | float) -> np.ndarray:
+    return np.minimum(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1 - 1e-12)
+
+
+def log_clean(bias: float, telling: np.ndarray, document: np.ndarray, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Noisy-or: the log of each document's chance that none of its sentences is toxic.
+
+    What a plain sentence has anyway (``bias``) counts once in a document.  Sentences whose
+    words speak for toxicity (``telling`` above 0) add what they have beyond that.  The second
+    value holds the chances of those sentences, 0 for the others.
+    """
+    plain, chance = np.log1p(-chance_of(bias)), np.where(telling > 0, chance_of(telling + bias), 0.0)
+    beyond = np.where(telling > 0, np.log1p(-chance) - plain, 0.0)
+    return plain + np.bincount(document, beyond, documents), chance
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
@@ -89,19 +98,19 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
             count += 1
     words, sentence, document = (np.array(x, np.int64) for x in (words, sentence, document))
     each = count / max(1, len(texts))
-    # start where an average document has the share of toxic ones
-    bias = float(np.log(max(share, 1e-3) / max(1.0, each)))
+    bias = float(np.log(max(share, 1e-3) / max(1.0, each)))  # a low start
     if not 0 < share < 1 or not places:
         return ToxicityModel(bias if share < 1 else 0.0, {})
     # Adam, with a small pull towards zero
     values, mean, square = np.zeros(len(places) + 1), np.zeros(len(places) + 1), np.zeros(len(places) + 1)
-    values[-1] = bias
+    values[:-1], values[-1] = 0.1, bias  # words count only above 0
     for step in range(1, STEPS + 1):
-        odds = np.bincount(sentence, values[words], count) + values[-1]
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        clean = np.exp(np.bincount(document, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(texts)))
-        pull = np.where(toxic, -MISSED * clean / np.maximum(1 - clean, 1e-9), 1.0)[document] * chance
-        slope = np.append(np.bincount(words, pull[sentence], len(places)), pull.sum()) / len(texts)
+        log_free, chance = log_clean(values[-1], np.bincount(sentence, values[words], count), document, len(texts))
+        clean, plain = np.exp(log_free), chance_of(values[-1])
+        pull = np.where(toxic, -MISSED * clean / np.maximum(1 - clean, 1e-9), 1.0)
+        own = pull[document] * chance
+        shared = pull.sum() * plain + (pull[document] * np.where(chance > 0, chance - plain, 0.0)).sum()
+        slope = np.append(np.bincount(words, own[sentence], len(places)), shared) / len(texts)
         slope[:-1] += 1e-5 * values[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
@@ -132,6 +141,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row (doc_id, score, sentence) for each row of ``docs``.
 
     ``score`` is the probability that the text is toxic; a null text counts as empty.
+    Repeated rows get the same score, and an empty table gives no rows.
     ``sentence`` is the number, from 0, of the sentence most likely to be so.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
