@@ -25,13 +25,15 @@ AGREE = 0.8
 BLOCK = 500_000
 
 
-#: Scripts without spaces between words; each of their letters counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts without spaces between words (Thai and Lao, Burmese, Khmer, Japanese and Chinese
+#: letters, by code point); each of their letters counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the lower-case words of a text: its runs of letters and digits."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    spaced = F.when(ascii_only | ~text.rlike(UNSPACED), text).otherwise(F.regexp_replace(text, f"({UNSPACED})", " $1 "))
     return F.transform(F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
 
 

@@ -9,7 +9,6 @@ that need more than the language's own training texts nearly ever do are rejecte
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,12 +26,18 @@ BITS = 12  # a letter's code; codes above it are folded
 TOLERANCE = 1.5
 #: Distinct words a worker remembers.
 REMEMBERED = 1_000_000
-#: Number signs such as fractions and Roman numerals, which are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+").findall
+WORDS = re.compile(r"[^\W\d_]+").findall
 UNKNOWN = "und"
 
 
+def letter_words(text: str) -> list[str]:
+    """The lower-case runs of letters in a text; fractions and other number signs are no letters."""
+    found = WORDS(text.lower())
+    if not found or "".join(found).isalpha():
+        return found
+    return "".join([c if c.isalpha() else " " for c in " ".join(found)]).split()
+
+
 def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Packed groups of each letter (and the word's end) with those before it, and each word's first group."""
     pad = " " * (ORDER - 1)
@@ -62,7 +67,7 @@ def count_groups(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1)):
-                if found := LETTERS(text.as_py().lower()):
+                if found := letter_words(text.as_py()):
                     words.setdefault(lang.as_py(), Counter()).update(found)
                     if sum(map(len, words.values())) > REMEMBERED:
                         yield from flush()
@@ -178,7 +183,7 @@ def identify(docs: DataFrame, languages: Languages, keep: tuple[str, ...] = ("do
         for batch in batches:
             found = []
             for text in batch.column(len(keep)):
-                words = LETTERS(text.as_py().lower()) if text.is_valid and names else []
+                words = letter_words(text.as_py()) if text.is_valid and names else []
                 if not words:
                     found.append((UNKNOWN, 0.0, None, True))
                     continue
