@@ -23,6 +23,9 @@ MARKER = "_delivered"
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False when nothing is stored at ``path``; any other trouble in reading it is raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
