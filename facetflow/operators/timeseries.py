@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetflow.functions.parsing import seconds_between
@@ -68,3 +68,26 @@ def band_alerts(readings: DataFrame, bands: DataFrame, value: str, low: str, hig
     joined = readings.where(F.col(value).isNotNull()).join(bands, key, "inner")
     side = F.when(F.col(value) < F.col(low), F.lit("low")).when(F.col(value) > F.col(high), F.lit("high"))
     return joined.withColumn("side", side).where(F.col("side").isNotNull())
+
+
+def hourly_series(df: DataFrame, key: str, ts: str, measure: str, longest_gap: int = 24) -> DataFrame:
+    """Rows (key, hour, readings, mean_temp, filled): the mean of each UTC hour, short gaps filled in.
+
+    Where two hours with readings start at most ``longest_gap`` hours apart, those between get
+    the values of the straight line through both means.  Only hourly means are put in order,
+    so a key with very many readings costs no more than its number of hours.
+    """
+    seconds = F.unix_seconds(ts)
+    hours = df.where(F.col(ts).isNotNull() & F.col(measure).isNotNull()).groupBy(key, (seconds - F.pmod(seconds, F.lit(3600))).alias("start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(measure).alias("mean")
+    )
+    following = F.lead(F.struct("start", "mean")).over(Window.partitionBy(key).orderBy("start"))
+    gap = ((F.col("following.start") - F.col("start")) / 3600).cast("int")
+    steps = F.when(F.col("gap") <= longest_gap, F.sequence(F.lit(0), F.col("gap") - 1)).otherwise(F.array(F.lit(0)))
+    series = hours.withColumn("following", following).withColumn("gap", gap).withColumn("step", F.explode(steps))
+    filled = F.col("step") > 0
+    line = F.col("mean") + (F.col("following.mean") - F.col("mean")) * F.col("step") / F.col("gap")
+    return series.select(
+        key, F.timestamp_seconds(F.col("start") + F.col("step") * 3600).alias("hour"), F.when(filled, F.lit(0)).otherwise(F.col("n")).alias("readings"),
+        F.when(filled, line).otherwise(F.col("mean")).alias("mean_temp"), filled.alias("filled"),
+    )

@@ -25,11 +25,11 @@ CATEGORICAL = ["channel", "country", "currency"]
 NOTE_WORDS = ["chargeback", "urgent", "gift", "refund", "card"]
 
 
-def fraud_features(payments: DataFrame) -> DataFrame:
-    """Model input: per-payment features plus per-user aggregates."""
+def own_features(payments: DataFrame) -> DataFrame:
+    """What a payment tells by itself."""
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
     note_terms = terms(F.col("note"))
-    base = payments.select(
+    return payments.select(
         "txn_id", "user_id", "is_fraud", *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORICAL],
         amount.alias("amount_f"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
@@ -40,18 +40,32 @@ def fraud_features(payments: DataFrame) -> DataFrame:
         F.col("note").isNotNull().cast("double").alias("has_note"),
         *[F.array_contains(note_terms, w).cast("double").alias(f"note_{w}") for w in NOTE_WORDS],
     )
-    per_user = base.groupBy("user_id").agg(
+
+
+def payer_statistics(features: DataFrame) -> DataFrame:
+    """Number and spread of each payer's amounts, one row per user_id."""
+    return features.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("user_n"),
         F.avg("amount_f").alias("user_mean"),
         F.coalesce(F.stddev_samp("amount_f"), F.lit(0.0)).alias("user_sd"),
         F.max("amount_f").alias("user_max"),
     )
-    feats = base.join(per_user, "user_id")
-    return feats.withColumn(
+
+
+def with_payer(features: DataFrame, payers: DataFrame) -> DataFrame:
+    """Model input: a payment's own features and its payer's statistics, zeros for an unknown payer."""
+    known = features.join(payers, "user_id", "left").fillna(0.0, ["user_n", "user_mean", "user_sd", "user_max"])
+    return known.withColumn(
         "amount_vs_user", F.when(F.col("user_sd") > 0, (F.col("amount_f") - F.col("user_mean")) / F.col("user_sd")).otherwise(0.0)
     )
 
 
+def fraud_features(payments: DataFrame) -> DataFrame:
+    """Model input from the payments alone: each payer's statistics are taken over all of them."""
+    features = own_features(payments)
+    return with_payer(features, payer_statistics(features))
+
+
 NUMERIC = [
     "amount_f", "amount_missing", "refund", "log_amount", "hour", "delay_us", "has_note",
     *[f"note_{w}" for w in NOTE_WORDS], "user_n", "user_mean", "user_sd", "user_max", "amount_vs_user",

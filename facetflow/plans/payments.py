@@ -25,13 +25,15 @@ PAYMENTS = "payments"
 
 
 def one_per_txn(payments: DataFrame) -> DataFrame:
-    """One row per txn_id, chosen by (received_at asc, amount desc nulls last, note asc nulls first)."""
+    """One row per txn_id, chosen by (received_at asc, amount desc nulls last, note asc nulls first),
+    remaining ties by the other columns in table order."""
     order = F.struct(
         F.col("received_at"),
         F.col("amount").isNull(),
         -F.col("amount"),
         F.col("note").isNotNull(),
         F.col("note"),
+        *[F.col(c) for c in payments.columns],
     )
     row = F.struct(*[F.col(c) for c in payments.columns])
     return payments.groupBy("txn_id").agg(F.min_by(row, order).alias("_p")).select("_p.*")

@@ -106,6 +106,39 @@ def order_search_documents(spark: SparkSession, tables_dir: str, target: str | N
     return read_current(spark, table)
 
 
+def sales_cube_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, orders, buyers, units and revenue by region, part type and month, with all subtotals.
+
+    Lines are added up per order and part type first, so the eight levels are made from fewer
+    rows.  Broken links and missing values are null, which is a value of its own on its levels.
+    """
+    part = read_table(spark, tables_dir, "part").select("p_partkey", F.col("p_type").alias("category"))
+    lines = read_table(spark, tables_dir, "lineitem").join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
+    revenue = F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))
+    per_order = lines.groupBy("l_orderkey", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("units"), F.sum(revenue).alias("revenue")
+    )
+    nation, region = read_table(spark, tables_dir, "nation"), read_table(spark, tables_dir, "region")
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left").select("n_nationkey", F.col("r_name").alias("region"))
+    customer = read_table(spark, tables_dir, "customer").join(places, F.col("c_nationkey") == F.col("n_nationkey"), "left").select("c_custkey", "region")
+    month = F.trunc(F.to_date("o_orderdate"), "month").alias("month")
+    orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", month)
+    sold = per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
+    keys = ["region", "category", "month"]
+    chosen = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    return sold.cube(*keys).agg(
+        chosen.alias("chosen"), F.sum("lines").alias("lines"), F.count_distinct("l_orderkey").alias("orders"), F.count_distinct("o_custkey").alias("customers"),
+        F.sum("units").cast("double").alias("units"), F.sum("revenue").cast("double").alias("revenue"),
+    ).select(F.when(F.col("chosen") == "", "total").otherwise(F.col("chosen")).alias("level"), *keys, "lines", "orders", "customers", "units", "revenue")
+
+
+def sales_cube(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the sales cube for dashboards, replacing the last run's."""
+    table = target or f"{workspace(spark, 'sales_cube')}/cube"
+    replace(sales_cube_levels(spark, tables_dir), table)
+    return read_current(spark, table)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------
 
 SALES_BY_REGION_SQL = """
@@ -155,3 +188,17 @@ SELECT o_orderkey AS orderkey, CAST(o_orderdate AS DATE) AS order_date, o_totalp
 FROM orders LEFT JOIN i ON l_orderkey = o_orderkey LEFT JOIN customer ON c_custkey = o_custkey
 LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey
 """
+
+SALES_CUBE_SQL = """
+WITH s AS (
+  SELECT r_name AS region, p_type AS category, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, l_orderkey, o_custkey, l_quantity,
+         l_extendedprice * (1 - l_discount) AS revenue
+  FROM lineitem LEFT JOIN part ON p_partkey = l_partkey LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN customer ON c_custkey = o_custkey
+  LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey
+)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(region) = 0 THEN 'region' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                                 CASE WHEN grouping(month) = 0 THEN 'month' END), ''), 'total') AS level,
+       region, category, month, count(*) AS lines, count(DISTINCT l_orderkey) AS orders, count(DISTINCT o_custkey) AS customers,
+       sum(l_quantity) AS units, sum(revenue) AS revenue
+FROM s GROUP BY CUBE (region, category, month)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from facetflow.functions import parsing as P
 from facetflow.functions.parsing import utc_day
-from facetflow.operators.timeseries import band_alerts, geo_grid as grid, lateness, time_buckets
+from facetflow.operators.timeseries import band_alerts, geo_grid as grid, hourly_series, lateness, time_buckets
 from facetflow.session import checkpoint_dir, workspace
 from facetflow.sinks.tables import append
 from facetflow.sources.messages import (
@@ -74,6 +74,11 @@ def sensor_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("m.topic", "m.partition", "m.offset", "m.device_id", "m.temperature", "m.event_ts", "copies")
 
 
+def sensor_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean temperature per device, gaps of less than a day filled in; retries count once."""
+    return hourly_series(sensor_message_dedup(spark, tables_dir), "device_id", "event_ts", "temperature")
+
+
 def topic_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: messages, JSON objects in UTF-8, other, distinct partitions, first and last broker time."""
     is_object = P.is_json_object(P.parse_json(message_text(F.col("value"))))
@@ -366,3 +371,17 @@ SENSOR_OUTAGES_SQL = READINGS_SQL + """
 )
 SELECT * FROM g WHERE last_seen IS NULL OR hours > 24
 """
+
+SENSOR_HOURLY_SERIES_SQL = READINGS_SQL + """
+, once AS (
+  SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY "key", "value" ORDER BY topic, "partition", "offset") = 1
+), h AS (
+  SELECT device_id, date_trunc('hour', event_ts) AS hour, count(*) AS readings, avg(temperature) AS mean_temp
+  FROM once WHERE event_ts IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT *, lead(mean_temp) OVER w AS next_temp, (epoch(lead(hour) OVER w) - epoch(hour)) / 3600 AS gap FROM h WINDOW w AS (PARTITION BY device_id ORDER BY hour)
+), s AS (SELECT *, unnest(range(CASE WHEN gap <= 24 THEN CAST(gap AS BIGINT) ELSE 1 END)) AS step FROM n)
+SELECT device_id, hour + to_hours(step) AS hour, CASE WHEN step = 0 THEN readings ELSE 0 END AS readings,
+       CASE WHEN step = 0 THEN mean_temp ELSE mean_temp + (next_temp - mean_temp) * step / gap END AS mean_temp, step > 0 AS filled
+FROM s
+"""

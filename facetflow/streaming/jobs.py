@@ -68,18 +68,18 @@ def stream_log_severity_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return run_severity_counts(spark, logs, f"{work}/counts", f"{work}/checkpoint").select("day", "severity", "records")
 
 
-def new_transactions(payments: DataFrame) -> DataFrame:
+def new_transactions(payments: DataFrame, columns: tuple[str, ...] = ("user_id", "amount", "ts")) -> DataFrame:
     """Each transaction once, in the micro-batch that first delivers its txn_id.
 
     The state keeps the batch time of the first delivery; a row whose latest delivery is
     later is a replay.  Within one micro-batch the earliest received row counts, then the
-    greatest amount, then the note in order.
+    greatest amount, then the note in order, then the ``columns`` that are returned.
     """
     order = F.struct(
-        "arrived", "received_at", F.col("amount").isNull(), -F.col("amount"), F.col("note").isNotNull(), "note"
+        "arrived", "received_at", F.col("amount").isNull(), -F.col("amount"), F.col("note").isNotNull(), "note", *columns
     )
     delivered = payments.withColumn("arrived", F.current_timestamp()).groupBy("txn_id").agg(
-        F.min_by(F.struct("user_id", "amount", "ts"), order).alias("p"), F.min("arrived").alias("first"), F.max("arrived").alias("latest")
+        F.min_by(F.struct(*columns), order).alias("p"), F.min("arrived").alias("first"), F.max("arrived").alias("latest")
     )
     return delivered.where("first = latest").select("txn_id", "p.*")
 

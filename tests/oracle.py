@@ -47,6 +47,8 @@ def _norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("f", float(v)) if abs(v) > 2**53 else ("i", v)
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", v)

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from facetflow.plans import documents, facts, logs, payments, runs, sales, sensors
+from facetflow.plans import delivery, documents, facts, log_store, logs, payment_history, payments, runs, sales, sensors
 from facetflow.streaming import jobs
 from oracle import assert_same, data_dir, duck_rows
 
@@ -62,6 +62,11 @@ CASES = [
     (sensors.sensor_topic_roundtrip, sensors.SENSOR_TOPIC_ROUNDTRIP_SQL),
     (facts.bulk_ndjson_export, facts.BULK_NDJSON_EXPORT_SQL),
     (facts.verify_published, facts.VERIFY_PUBLISHED_SQL),
+    (delivery.gated_file_load, delivery.GATED_FILE_LOAD_SQL),
+    (log_store.log_daily_index_load, log_store.LOG_DAILY_INDEX_LOAD_SQL),
+    (payment_history.payment_history_features, payment_history.PAYMENT_HISTORY_FEATURES_SQL),
+    (sales.sales_cube, sales.SALES_CUBE_SQL),
+    (sensors.sensor_hourly_series, sensors.SENSOR_HOURLY_SERIES_SQL),
 ]
 
 
