@@ -9,7 +9,7 @@ payments whose txn_id is not a multiple of 5; those that are form the held-out s
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,12 +72,13 @@ NUMERIC = [
 ]
 
 
-def fraud_pipeline() -> Pipeline:
+def fraud_pipeline(linear: bool = False) -> Pipeline:
+    """Boosted trees, or with ``linear`` a logistic regression, which needs fewer known frauds."""
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=7)
-    return Pipeline(stages=[*idx, ohe, vec, gbt])
+    return Pipeline(stages=[*idx, ohe, vec, LogisticRegression(labelCol="label", regParam=0.01) if linear else gbt])
 
 
 def held_out(df: DataFrame):

@@ -28,7 +28,7 @@ def train_on_past(past: DataFrame, folder: str) -> None:
     features = spark.read.parquet(f"{folder}/past")
     payer_statistics(features).write.parquet(f"{folder}/payers")
     labelled = features.where(F.col("is_fraud").isNotNull()).withColumn("label", F.col("is_fraud").cast("double"))
-    model = fraud_pipeline().fit(with_payer(labelled, spark.read.parquet(f"{folder}/payers")))
+    model = fraud_pipeline(linear=True).fit(with_payer(labelled, spark.read.parquet(f"{folder}/payers")))
     model.write().save(f"{folder}/model")
 
 
