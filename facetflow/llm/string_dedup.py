@@ -3,7 +3,8 @@
 Strings of ``length`` bytes are dealt out by their anchor: the byte group in them with the
 lowest hash.  Consecutive strings with the same anchor form a run.  Anchors that only one
 document has are dropped, equal runs are settled by hash, and what is left, different runs
-of several documents at one anchor, is compared byte by byte in bounded groups.
+of several documents at one anchor, is compared byte by byte in bounded groups.  The
+runs of an anchor with more text than a group holds are cut again by longer anchors.
 
 A group is sorted into a Burrows-Wheeler transform.  Its rows start as one interval, and
 each backward extension by one byte splits all intervals at once, so that the boundaries
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from facetflow.llm.span_dedup import lowest_within
 from facetflow.llm.storage import Scratch
 
-#: Bytes of an anchor, at most.
+#: Bytes of an anchor, at most, where it need not be longer.
 ANCHOR = 20
 #: Strings of a text that are hashed at once.
 BLOCK = 1 << 16
-#: Bytes that are sorted together, about.  Strings of an anchor with more are grouped one by one.
+#: Bytes that are sorted together, about.  Runs of an anchor with more are cut by longer anchors.
 GROUP = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -66,13 +67,12 @@ class ByteHashes:
         return self._mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
-def runs(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def runs(data: np.ndarray, ends: np.ndarray, length: int, group: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Text number, anchor, hash, first string and number of strings of each run.
 
     ``data`` holds the texts one after another and ``ends`` where each ends.  Places are
-    those in ``data``.  No run crosses texts.
+    those in ``data``.  No run crosses texts.  Anchors have ``group`` bytes.
     """
-    group = min(ANCHOR, length)
     for low in range(0, len(data) - length + 1, BLOCK):
         hashes = ByteHashes(data[low : low + BLOCK + length - 1])
         anchors = lowest_within(hashes.every(group), length - group + 1)
@@ -98,6 +98,13 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[first : first + ends[-1]], ends
 
 
+def pieces_of(data: np.ndarray, start: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column of the ``sizes[i]`` bytes from ``start[i]`` on."""
+    ends = np.cumsum(sizes)
+    pieces = data[np.repeat(start - ends + sizes, sizes) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.concatenate(([0], ends)).astype(np.int32)), pa.py_buffer(pieces)])
+
+
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes in order of their first ``depth`` symbols, each below 512."""
     size, reach = len(symbols), 7
@@ -136,18 +143,19 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     byte ``start``.  Strings are judged on the texts as given.  Null texts have none.
     """
     scratch, ids = Scratch(docs.sparkSession, "string-dedup"), docs.schema["doc_id"].dataType.simpleString()
+    shortest = min(ANCHOR, length)
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, anchor, *_ in runs(*texts_of(batch.column(1)), length):
+            for text, anchor, *_ in runs(*texts_of(batch.column(1)), length, shortest):
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(anchor.view(np.int64))], ["doc_id", "anchor"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = texts_of(batch.column(1))
             begins = np.concatenate(([0], ends[:-1]))
-            for text, anchor, run, start, count in runs(data, ends, length):
+            for text, anchor, run, start, count in runs(data, ends, length, shortest):
                 columns = [batch.column(0).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, run)), pa.array(start - begins[text]), pa.array(count)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "run", "start", "strings"])
 
@@ -155,15 +163,19 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     shared = scratch.keep(places.where("low < high").select("anchor"))
     found = texts.mapInArrow(cut, f"doc_id {ids}, anchor long, run long, start long, strings long")
     found = scratch.keep(found.join(shared, "anchor", "left_semi"))
-    first = found.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_id"))
-    known = scratch.keep(found.join(first, ["anchor", "run"]))
-    copies = known.where("doc_id > first_id").select("doc_id", "start", "strings")
 
     size = F.sum(F.col("strings") + length - 1)
-    own = known.where("doc_id = first_id")
-    open_anchors = own.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), size.alias("bytes")).where("low < high")
-    open_runs = scratch.keep(own.join(open_anchors.select("anchor", (F.col("bytes") > GROUP).alias("apart")), "anchor").select("doc_id", "anchor", "start", "strings", "apart"))
-    groups = (open_runs.agg(size).first()[0] or 0) // GROUP + 1
+
+    def settle(found: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Runs that an earlier document has too, the different ones that share an anchor, and groups for those."""
+        first = found.groupBy("anchor", "run").agg(F.min("doc_id").alias("first_id"))
+        known = scratch.keep(found.join(first, ["anchor", "run"]))
+        own = known.where("doc_id = first_id").drop("run", "first_id")
+        shared = own.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), size.alias("bytes")).where("low < high")
+        different = scratch.keep(own.join(shared.select("anchor", (F.col("bytes") > GROUP).alias("apart")), "anchor"))
+        return known.where("doc_id > first_id").select("doc_id", "start", "strings"), different, (different.agg(size).first()[0] or 0) // GROUP + 1
+
+    copies, open_runs, groups = settle(found)
     wanted = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "apart")).alias("runs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,20 +184,24 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 data = np.frombuffer(text.as_py(), np.uint8)
                 anchor, start, count, apart = (found.values.field(i).to_numpy(zero_copy_only=False) for i in range(4))
                 part = np.where(apart, -1, anchor % groups)
-                if apart.any():  # one piece for every string
-                    count = np.where(apart, count, 1), np.where(apart, 1, count)
-                    start = np.repeat(start - np.cumsum(count[0]) + count[0], count[0]) + np.arange(count[0].sum())
-                    part, count = np.repeat(part, count[0]), np.repeat(count[1], count[0])
                 for low in range(0, len(start), BLOCK // length):
                     own = slice(low, low + BLOCK // length)
-                    sizes = count[own] + length - 1
-                    ends = np.cumsum(sizes)
-                    pieces = data[np.repeat(start[own] - ends + sizes, sizes) + np.arange(ends[-1])]
-                    offsets = np.concatenate(([0], ends)).astype(np.int32)
-                    piece = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])
-                    names = pa.array([doc_id.as_py()] * len(ends), batch.column(0).type)
+                    piece = pieces_of(data, start[own], count[own] + length - 1)
+                    names = pa.array([doc_id.as_py()] * len(piece), batch.column(0).type)
                     yield pa.RecordBatch.from_arrays([pa.array(part[own]), names, pa.array(start[own]), piece], ["part", "doc_id", "start", "piece"])
 
+    def cut_again(group: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, ends = texts_of(batch.column(2))
+                begins = np.concatenate(([0], ends[:-1])) - batch.column(1).to_numpy()
+                for text, anchor, run, start, count in runs(data, ends, length, group):
+                    if len(text):
+                        columns = [batch.column(0).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, run)), pa.array(start - begins[text]), pa.array(count)]
+                        yield pa.RecordBatch.from_arrays([*columns, pieces_of(data, start, count + length - 1)], ["doc_id", "anchor", "run", "start", "strings", "piece"])
+
+        return cut
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         data, ends = texts_of(table.column("piece").chunk(0))
@@ -206,11 +222,21 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({"doc_id": table.column("doc_id").take(pa.array(piece[low])), "start": pa.array(table.column("start").to_numpy()[piece[low]] + at[low]), "strings": pa.array(high - low)})
 
     pieces = scratch.keep(texts.join(wanted, "doc_id").mapInArrow(read, f"part long, doc_id {ids}, start long, piece binary"))
-    compared = pieces.where("part >= 0").groupBy("part").applyInArrow(compare, f"doc_id {ids}, start long, strings long")
-    single = pieces.where("part < 0")
-    earlier = single.groupBy("piece").agg(F.min("doc_id").alias("first_id"))
-    single = single.join(earlier, "piece").where("doc_id > first_id").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
-    return copies.union(compared).union(single)
+    repeated, group = copies, shortest
+    while True:
+        repeated = repeated.union(pieces.where("part >= 0").groupBy("part").applyInArrow(compare, f"doc_id {ids}, start long, strings long"))
+        crowded = pieces.where("part < 0").select("doc_id", "start", "piece")
+        if crowded.isEmpty():
+            return repeated
+        if group == length:  # the strings of a run are all equal
+            break
+        group = length - (length - group) // 3
+        copies, open_runs, groups = settle(crowded.mapInArrow(cut_again(group), f"doc_id {ids}, anchor long, run long, start long, strings long, piece binary"))
+        part = F.when(F.col("apart"), -1).otherwise(F.pmod("anchor", F.lit(groups)))
+        repeated, pieces = repeated.union(copies), open_runs.select(part.alias("part"), "doc_id", "start", "piece")
+    same = crowded.select("doc_id", "start", (F.octet_length("piece") - length + 1).cast("long").alias("strings"), F.substring("piece", 1, length).alias("string"))
+    earlier = same.groupBy("string").agg(F.min("doc_id").alias("first_id"))
+    return repeated.union(same.join(earlier, "string").where("doc_id > first_id").select("doc_id", "start", "strings"))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -55,7 +55,7 @@ def test_odd_tables(spark):
 def test_blocks_of_a_long_text(monkeypatch):
     monkeypatch.setattr(string_dedup, "BLOCK", 100)
     data = np.frombuffer(text(5, 1000).encode(), np.uint8)
-    found = list(string_dedup.runs(data, np.array([300, 310, 1000]), 50))
+    found = list(string_dedup.runs(data, np.array([300, 310, 1000]), 50, 20))
     starts = np.concatenate([np.arange(s, s + n) for _, _, _, start, count in found for s, n in zip(start, count)])
     assert sorted(starts.tolist()) == [*range(251), *range(310, 951)]
 
@@ -68,3 +68,12 @@ def test_intervals_hold_equal_strings(length):
     string = lambda at: padded[at : at + length].tobytes()
     groups = [{string(at) for at in part} for part in np.split(order, starts[1:])]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == len(groups)
+
+
+def test_runs_of_the_longest_anchors_hold_one_string():
+    data = np.frombuffer(b"a" * 90 + text(7, 500).encode() + b"a" * 70, np.uint8)
+    string, starts = lambda at: data[at : at + 50].tobytes(), []
+    for _, _, _, start, count in string_dedup.runs(data, np.array([400, len(data)]), 50, 50):
+        assert all(len({string(s + k) for k in range(n)}) == 1 for s, n in zip(start, count))
+        starts += [s + k for s, n in zip(start, count) for k in range(n)]
+    assert sorted(starts) == [*range(351), *range(400, len(data) - 49)] and len(start) < len(starts) - 50
