@@ -21,10 +21,17 @@ B = 0.75
 
 
 def term_frequencies(df: DataFrame, ids: Sequence[str], text_col: str) -> DataFrame:
-    """(ids..., term, tf) for every term of every document; documents with no terms give no rows."""
-    ids = list(ids)
-    exploded = df.select(*ids, F.explode(terms(F.col(text_col))).alias("term"))
-    return exploded.groupBy(*ids, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(ids..., term, tf) for every term of every document; documents with no terms give no rows.
+
+    Each row of ``df`` is a document.  Its terms are counted in the row itself, in sorted
+    order, so no task holds more than one document's terms.
+    """
+    docs = df.select(*ids, F.sort_array(terms(F.col(text_col))).alias("_terms")).where(F.size("_terms") > 0)
+    size, term = F.size("_terms"), lambda at: F.get("_terms", at - 1)
+    # where the last of each group of equal terms stands, from 1
+    ends = F.filter(F.sequence(F.lit(1), size), lambda at: (at == size) | (term(at) != term(at + 1)))
+    counted = F.transform("_ends", lambda end, i: F.struct(term(end).alias("term"), (end - F.coalesce(F.get("_ends", i - 1), F.lit(0))).cast("bigint").alias("tf")))
+    return docs.withColumn("_ends", ends).select(*ids, F.inline(counted))
 
 
 def bm25_idf(n_docs: float, df_t: float) -> float:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from facetflow.functions.text import analyze_query
 from facetflow.operators.aggregate import facets, totals, totals_by_each
 from facetflow.operators.mapping import conform, infer_mapping
-from facetflow.operators.search import bm25_scores
+from facetflow.operators.search import bm25_scores, term_frequencies
 from facetflow.operators.typed import accepted_facts, parse_fact_lines, rejected_lines
 from facetflow.plans.facts import leaderboard, merge_state_batches, state_color_totals
 from facetflow.operators.merge import read_upserted
@@ -225,3 +225,11 @@ def test_bulk_export_chunks(spark, tmp_path):
     assert {r.action for r in back} == {'{"index":{"_index":"mm_dataset"}}'}
     decoded = Counter((d["state"], d["color"], d["count"]) for d in (json.loads(r.source) for r in back))
     assert decoded == Counter((s, c, int(n)) for s, c, n in CLEAN * 5)
+
+
+def test_term_frequencies_count_within_each_document(spark):
+    """No aggregation gathers the terms of many documents in one task."""
+    rows = [(1, "b A a, b B c"), (2, "a"), (3, "..."), (4, None)]
+    found = term_frequencies(spark.createDataFrame(rows, "id int, text string"), ["id"], "text")
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 2), (1, "b", 3), (1, "c", 1), (2, "a", 1)]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
