@@ -297,10 +297,17 @@ def state_color_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFra
 BATCH_SCHEMA = "line_no int, state string, color string, count int, batch_id string"
 
 
+def distinct_lines(lines: DataFrame, file: str = "file_name") -> DataFrame:
+    """One row per file and line number.
+
+    Lines are dealt out first: otherwise each reading task sorts all lines it reads to find copies.
+    """
+    return lines.repartition(file, "line_no").dropDuplicates([file, "line_no"])
+
+
 def batch_rows(lines: DataFrame) -> DataFrame:
     """Distinct accepted lines, keyed by (batch_id = file_name, line_no)."""
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
-    return accepted_facts(distinct, keep=("file_name", "line_no")).withColumnRenamed("file_name", "batch_id")
+    return accepted_facts(distinct_lines(lines), keep=("file_name", "line_no")).withColumnRenamed("file_name", "batch_id")
 
 
 def batch_idempotent_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -332,7 +339,7 @@ def merge_state_batches(spark: SparkSession, lines: DataFrame, table: str) -> in
     new = lines.withColumnRenamed("file_name", "batch_id")
     if table_exists(spark, ledger):
         new = new.join(spark.read.parquet(ledger).select("batch_id").distinct(), "batch_id", "left_anti")
-    rows = accepted_facts(new.dropDuplicates(["batch_id", "line_no"]), keep=("batch_id",))
+    rows = accepted_facts(distinct_lines(new, "batch_id"), keep=("batch_id",))
     added = rows.groupBy("batch_id", "state").agg(
         F.count(F.lit(1)).alias("total_records"), F.sum(F.col("count").cast("bigint")).alias("total_count")
     )

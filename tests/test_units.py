@@ -13,7 +13,7 @@ from facetflow.operators.aggregate import facets, totals, totals_by_each
 from facetflow.operators.mapping import conform, infer_mapping
 from facetflow.operators.search import bm25_scores, term_frequencies
 from facetflow.operators.typed import accepted_facts, parse_fact_lines, rejected_lines
-from facetflow.plans.facts import leaderboard, merge_state_batches, state_color_totals
+from facetflow.plans.facts import distinct_lines, leaderboard, merge_state_batches, state_color_totals
 from facetflow.operators.merge import read_upserted
 from facetflow.sinks.tables import load_batches, read_batches
 from facetflow.sources.messages import decode_readings, decode_simple, to_messages
@@ -233,3 +233,11 @@ def test_term_frequencies_count_within_each_document(spark):
     found = term_frequencies(spark.createDataFrame(rows, "id int, text string"), ["id"], "text")
     assert sorted(map(tuple, found.collect())) == [(1, "a", 2), (1, "b", 3), (1, "c", 1), (2, "a", 1)]
     assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_dealt_out_before_copies_are_sought(spark):
+    lines = lines_df(spark, CLEAN)
+    found = distinct_lines(lines.union(lines))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lines.collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]
