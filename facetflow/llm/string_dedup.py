@@ -5,6 +5,7 @@ lowest hash.  Consecutive strings with the same anchor form a run.  Anchors that
 document has are dropped, equal runs are settled by hash, and what is left, different runs
 of several documents at one anchor, is compared byte by byte in bounded groups.  The
 runs of an anchor with more text than a group holds are cut again by longer anchors.
+Text that repeats itself, such as a phrase written a hundred times, is compared once.
 
 A group is sorted into a Burrows-Wheeler transform.  Its rows start as one interval, and
 each backward extension by one byte splits all intervals at once, so that the boundaries
@@ -88,6 +89,34 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int, group: int) -> Iterato
         yield text, anchors[starts], hashes.ranges(starts, starts + counts + length - 1) + counts.astype(np.uint64), starts + low, counts
 
 
+def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Hash, first string, number of strings and period of each stretch of ``data``.
+
+    Each string of a stretch with a period equals the one that starts so many bytes before
+    it.  Strings of a stretch without one (0) have no equal before them.
+    """
+    hashes = ByteHashes(data)
+    strings = hashes.every(length)
+    order = np.argsort(strings, kind="stable")
+    again = strings[order[1:]] == strings[order[:-1]]
+    periods = np.zeros(len(strings), np.int64)
+    periods[order[1:][again]] = np.diff(order)[again]
+    start = np.flatnonzero(np.diff(periods, prepend=-1))
+    counts = np.diff(np.append(start, len(strings)))
+    return hashes.ranges(start, start + counts + length - 1) + counts.astype(np.uint64), start, counts, periods[start]
+
+
+def runs_once(data: np.ndarray, ends: np.ndarray, length: int, group: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Like ``runs``, and the period of each run; runs that hold their anchor again are split into stretches."""
+    for text, anchor, run, start, count in runs(data, ends, length, group):
+        long = count > length - group + 1
+        rows = [[x[~long] for x in (text, anchor, run, start, count)] + [np.zeros((~long).sum(), np.int64)]]
+        for i in np.flatnonzero(long):
+            part, low, strings, period = stretches(data[start[i] : start[i] + count[i] + length - 1], length)
+            rows.append([np.repeat(text[i], len(low)), np.repeat(anchor[i], len(low)), part, start[i] + low, strings, period])
+        yield tuple(np.concatenate(x) for x in zip(*rows))
+
+
 def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column, and where each value ends; nulls are empty."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
@@ -137,10 +166,12 @@ def equal_strings(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Rows (doc_id, start, strings): where a document repeats strings of one with a smaller doc_id.
+    """Rows (doc_id, start, strings, period): where a document repeats strings of one with a smaller doc_id.
 
     A row stands for ``strings`` consecutive strings of ``length`` bytes, the first at
-    byte ``start``.  Strings are judged on the texts as given.  Null texts have none.
+    byte ``start``.  With a ``period`` above 0, each of them equals the string that starts so
+    many bytes before it, and is repeated only if that one is.  Strings are judged on the
+    texts as given.  Null texts have none.
     """
     scratch, ids = Scratch(docs.sparkSession, "string-dedup"), docs.schema["doc_id"].dataType.simpleString()
     shortest = min(ANCHOR, length)
@@ -155,13 +186,13 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             data, ends = texts_of(batch.column(1))
             begins = np.concatenate(([0], ends[:-1]))
-            for text, anchor, run, start, count in runs(data, ends, length, shortest):
-                columns = [batch.column(0).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, run)), pa.array(start - begins[text]), pa.array(count)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "run", "start", "strings"])
+            for text, anchor, run, start, count, period in runs_once(data, ends, length, shortest):
+                columns = [batch.column(0).take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, run)), *(pa.array(x) for x in (start - begins[text], count, period))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "run", "start", "strings", "period"])
 
     places = texts.mapInArrow(anchors, f"doc_id {ids}, anchor long").groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = scratch.keep(places.where("low < high").select("anchor"))
-    found = texts.mapInArrow(cut, f"doc_id {ids}, anchor long, run long, start long, strings long")
+    found = texts.mapInArrow(cut, f"doc_id {ids}, anchor long, run long, start long, strings long, period long")
     found = scratch.keep(found.join(shared, "anchor", "left_semi"))
 
     size = F.sum(F.col("strings") + length - 1)
@@ -175,7 +206,7 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         different = scratch.keep(own.join(shared.select("anchor", (F.col("bytes") > GROUP).alias("apart")), "anchor"))
         return known.where("doc_id > first_id").select("doc_id", "start", "strings"), different, (different.agg(size).first()[0] or 0) // GROUP + 1
 
-    copies, open_runs, groups = settle(found)
+    copies, open_runs, groups = settle(found.where("period = 0").drop("period"))
     wanted = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings", "apart")).alias("runs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,16 +258,17 @@ def repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         repeated = repeated.union(pieces.where("part >= 0").groupBy("part").applyInArrow(compare, f"doc_id {ids}, start long, strings long"))
         crowded = pieces.where("part < 0").select("doc_id", "start", "piece")
         if crowded.isEmpty():
-            return repeated
+            break
         if group == length:  # the strings of a run are all equal
+            same = crowded.select("doc_id", "start", (F.octet_length("piece") - length + 1).cast("long").alias("strings"), F.substring("piece", 1, length).alias("string"))
+            earlier = same.groupBy("string").agg(F.min("doc_id").alias("first_id"))
+            repeated = repeated.union(same.join(earlier, "string").where("doc_id > first_id").select("doc_id", "start", "strings"))
             break
         group = length - (length - group) // 3
         copies, open_runs, groups = settle(crowded.mapInArrow(cut_again(group), f"doc_id {ids}, anchor long, run long, start long, strings long, piece binary"))
         part = F.when(F.col("apart"), -1).otherwise(F.pmod("anchor", F.lit(groups)))
         repeated, pieces = repeated.union(copies), open_runs.select(part.alias("part"), "doc_id", "start", "piece")
-    same = crowded.select("doc_id", "start", (F.octet_length("piece") - length + 1).cast("long").alias("strings"), F.substring("piece", 1, length).alias("string"))
-    earlier = same.groupBy("string").agg(F.min("doc_id").alias("first_id"))
-    return repeated.union(same.join(earlier, "string").where("doc_id > first_id").select("doc_id", "start", "strings"))
+    return repeated.withColumn("period", F.lit(0).cast("long")).union(found.where("period > 0").select("doc_id", "start", "strings", "period"))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -248,7 +280,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     a doc_id keep all their bytes; a doc_id is expected to name one text.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
-    spans = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    spans = repeated_strings(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "strings", "period"))).alias("spans"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,8 +288,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             for text, spans in zip(batch.column(1), batch.column(2)):
                 data, gone = np.frombuffer(text.as_py() or b"", np.uint8), np.zeros(0, bool)
                 if spans.is_valid:
-                    start, count = (spans.values.field(i).to_numpy() for i in (0, 1))
-                    gone = np.cumsum(np.bincount(start, minlength=len(data) + 1) - np.bincount(start + count + length - 1, minlength=len(data) + 1))[:-1] > 0
+                    start, count, period = (spans.values.field(i).to_numpy() for i in range(3))
+                    own = period == 0
+                    repeated = np.cumsum(np.bincount(start[own], minlength=len(data) + 1) - np.bincount((start + count)[own], minlength=len(data) + 1))[:-1] > 0
+                    for low, strings, back in zip(start[~own], count[~own], period[~own]):
+                        repeated[low : low + strings] = np.resize(repeated[low - back : low], strings)
+                    seen = np.cumsum(np.concatenate((np.zeros(length, np.int64), repeated)))
+                    gone = seen[length:] > seen[:-length]
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
                 stretches.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))

@@ -46,6 +46,15 @@ def test_repeated_strings_go(spark, monkeypatch, length, group):
     assert len(got) == len(corpus())
 
 
+def test_text_that_repeats_itself_takes_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(string_dedup, "GROUP", 4000)
+    texts = [text(200 + i, 60 + i) + "again so " * (80 + i % 7) + text(300 + i, 70) for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert string_dedup.repeated_strings(rows).count() <= 5 * len(texts)
+    got = string_dedup.remove_repeated_strings(rows).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in got} == without_repeats(texts, 50)
+
+
 def test_odd_tables(spark):
     rows = spark.createDataFrame([(None, text(1, 80)), (None, text(1, 80)), (1, text(1, 80)), (2, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in string_dedup.remove_repeated_strings(rows).collect()) == [(0, 80, 0), (0, 80, 0), (1, 80, 0), (2, 0, 0)]
