@@ -15,6 +15,10 @@ from facetflow.sinks.tables import read_current, replace
 from facetflow.sources.tables import read_table
 
 
+#: Order lines that one task of the cube sorts, about.
+LINES_PER_TASK = 250_000
+
+
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and order value per customer region; broken links go to the null region."""
     orders = read_table(spark, tables_dir, "orders")
@@ -106,16 +110,34 @@ def order_search_documents(spark: SparkSession, tables_dir: str, target: str | N
     return read_current(spark, table)
 
 
+def mark_first(df: DataFrame, value: str, keys: list[str], name: str, tie: str) -> DataFrame:
+    """Add ``name``_0 to ``name``_7: 1 on one row of each ``value`` and choice of the three ``keys``, else 0.
+
+    The number is the choice's grouping id in a cube over ``keys``, so the sum of its column
+    counts distinct values there.  Nulls aren't counted.
+    """
+    for turn in range(3):  # three sort orders serve all eight choices
+        order = keys[turn:] + keys[:turn]
+        for n in range(4) if turn == 0 else (1, 2):
+            place = F.row_number().over(Window.partitionBy(value, *order[:n]).orderBy(*order[n:], tie))
+            level = sum(1 << (2 - i) for i, k in enumerate(keys) if k not in order[:n])
+            df = df.withColumn(f"{name}_{level}", ((place == 1) & F.col(value).isNotNull()).cast("int"))
+    return df
+
+
 def sales_cube_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, orders, buyers, units and revenue by region, part type and month, with all subtotals.
 
-    Lines are added up per order and part type first, so the eight levels are made from fewer
-    rows.  Broken links and missing values are null, which is a value of its own on its levels.
+    Lines are added up per order and part type, then per buyer, then per combination, and only
+    those sums are spread over the eight levels.  Orders and buyers are marked once for each level
+    that counts them.  Broken links and missing values are null, which is a value of its own.
     """
     part = read_table(spark, tables_dir, "part").select("p_partkey", F.col("p_type").alias("category"))
-    lines = read_table(spark, tables_dir, "lineitem").join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
+    lines = read_table(spark, tables_dir, "lineitem")
+    tasks = lines.count() // LINES_PER_TASK + 1  # more lines make more tasks, not larger ones
+    lines = lines.join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
     revenue = F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))
-    per_order = lines.groupBy("l_orderkey", "category").agg(
+    per_order = lines.repartition(tasks, "l_orderkey").groupBy("l_orderkey", "category").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("l_quantity").alias("units"), F.sum(revenue).alias("revenue")
     )
     nation, region = read_table(spark, tables_dir, "nation"), read_table(spark, tables_dir, "region")
@@ -123,13 +145,23 @@ def sales_cube_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     customer = read_table(spark, tables_dir, "customer").join(places, F.col("c_nationkey") == F.col("n_nationkey"), "left").select("c_custkey", "region")
     month = F.trunc(F.to_date("o_orderdate"), "month").alias("month")
     orders = read_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", month)
-    sold = per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
-    keys = ["region", "category", "month"]
+    placed = orders.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left")
+    sold = per_order.join(placed, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    keys, sums = ["region", "category", "month"], ["lines", "units", "revenue"]
+    add = lambda names: [F.sum(c).alias(c) for c in names]
+    sums += [f"orders_{level}" for level in range(8)]
+    marked = mark_first(sold, "l_orderkey", keys, "orders", "lines")
+    # Lines without a buyer are spread by their keys until they are added up.
+    per_buyer = marked.repartition(tasks, "o_custkey", *keys).groupBy("o_custkey", *keys).agg(*add(sums)).repartition(tasks, "o_custkey")
+    sums += [f"customers_{level}" for level in range(8)]
+    finest = mark_first(per_buyer, "o_custkey", keys, "customers", "lines").groupBy(*keys).agg(*add(sums))
     chosen = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
-    return sold.cube(*keys).agg(
-        chosen.alias("chosen"), F.sum("lines").alias("lines"), F.count_distinct("l_orderkey").alias("orders"), F.count_distinct("o_custkey").alias("customers"),
-        F.sum("units").cast("double").alias("units"), F.sum("revenue").cast("double").alias("revenue"),
-    ).select(F.when(F.col("chosen") == "", "total").otherwise(F.col("chosen")).alias("level"), *keys, "lines", "orders", "customers", "units", "revenue")
+    cube = finest.cube(*keys).agg(chosen.alias("chosen"), F.grouping_id().alias("id"), *add(sums))
+    count = lambda name: F.element_at(F.array(*[f"{name}_{level}" for level in range(8)]), (F.col("id") + 1).cast("int")).alias(name)
+    return cube.select(
+        F.when(F.col("chosen") == "", "total").otherwise(F.col("chosen")).alias("level"), *keys, "lines", count("orders"), count("customers"),
+        F.col("units").cast("double").alias("units"), F.col("revenue").cast("double").alias("revenue"),
+    )
 
 
 def sales_cube(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from facetflow.operators.aggregate import facets, totals, totals_by_each
 from facetflow.operators.mapping import conform, infer_mapping
 from facetflow.operators.search import bm25_scores, term_frequencies
 from facetflow.operators.typed import accepted_facts, parse_fact_lines, rejected_lines
+from facetflow.plans import sales
 from facetflow.plans.facts import distinct_lines, leaderboard, merge_state_batches, state_color_totals
 from facetflow.operators.merge import read_upserted
 from facetflow.sinks.tables import load_batches, read_batches
@@ -241,3 +242,26 @@ def test_lines_are_dealt_out_before_copies_are_sought(spark):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lines.collect()))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_marks_count_distinct_values_on_every_level_of_a_cube(spark):
+    rows = [(1, "a", "x", "m", 1), (1, "a", "x", "m", 1), (1, "a", "y", "n", 2), (1, None, "y", "n", 2), (2, "a", "x", None, 3), (2, "b", "x", "m", 3), (None, "a", "x", "m", 4), (3, None, None, None, 5)]
+    keys, df = ["k", "l", "m"], spark.createDataFrame(rows, "v int, k string, l string, m string, n int")
+    marked = sales.mark_first(df, "v", keys, "seen", "n")
+    sums = [F.sum(f"seen_{level}").alias(f"seen_{level}") for level in range(8)]
+    got = marked.cube(*keys).agg(F.grouping_id().alias("id"), *sums).collect()
+    want = df.cube(*keys).agg(F.grouping_id().alias("id"), F.count_distinct("v").alias("n")).collect()
+    assert {(r.id, r.k, r.l, r.m): r[f"seen_{r.id}"] for r in got} == {(r.id, r.k, r.l, r.m): r.n for r in want}
+
+
+def test_sales_cube_spreads_only_sums_over_its_levels(spark, tmp_path, capsys):
+    tables = {
+        "lineitem": "l_orderkey long, l_partkey long, l_quantity double, l_extendedprice double, l_discount double", "part": "p_partkey long, p_type string",
+        "orders": "o_orderkey long, o_custkey long, o_orderdate date", "customer": "c_custkey long, c_nationkey int",
+        "nation": "n_nationkey int, n_regionkey int", "region": "r_regionkey int, r_name string",
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    sales.sales_cube_levels(spark, str(tmp_path)).explain()
+    spread = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line]
+    assert spread and not any(key in line for line in spread for key in ("l_orderkey", "o_custkey"))
