@@ -31,8 +31,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 token ids; none mixes documents."""
-    return packing.pack(docs, tokenizer_definition("byte_bpe_50k.json"), end_id=1, longest=2048)
+    """Training sequences of at most 2048 token ids; none mixes documents.
+
+    The executors still hold memory from the stages before, so workers remember fewer words.
+    """
+    return packing.pack(docs, tokenizer_definition("byte_bpe_50k.json"), end_id=1, longest=2048, remembered=500_000)
 
 
 STAGES = [

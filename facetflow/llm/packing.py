@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetflow.llm.storage import Scratch
-from facetflow.llm.tokens import text_encoder
+from facetflow.llm.tokens import REMEMBERED, text_encoder
 
 #: Bytes of token ids handed to Spark at once.
-BATCH = 8 << 20
+BATCH = 2 << 20
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -28,7 +28,7 @@ def binary_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << k for k in reversed(range(longest.bit_length())) if rest >> k & 1]
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048, remembered: int = REMEMBERED) -> DataFrame:
     """One row for each piece: doc_id, start, length, doc_tokens, sequence_id, offset, ids.
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` follows each document,
@@ -36,14 +36,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 2048) -> D
     piece, ``ids`` holds the piece as little-endian unsigned 32-bit integers.  A piece
     fills its sequence, so ``offset`` is 0.  Sequences are numbered without gaps, longest
     first.  ``longest`` has to be a power of two.  Rows that repeat a doc_id are packed
-    as often as they come; an empty table gives no pieces.
+    as often as they come; an empty table gives no pieces.  ``remembered`` bounds the
+    words whose ids a worker keeps: fewer take less memory and more time.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest sequence has to be a power of two")
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer, remembered), TaskContext.get().partitionId()
         numbers, rows, size = dict.fromkeys(binary_lengths(2 * longest - 1, longest), 0), [], 0
 
         def flush() -> pa.RecordBatch:

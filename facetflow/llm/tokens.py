@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words a worker remembers; beyond it the memory is emptied and filled anew.
+#: Distinct words a worker remembers (about 170 bytes each); beyond it only the first fifth
+#: stays, where most frequent words are, and the rest is filled anew.
 REMEMBERED = 1_500_000
 
 
@@ -29,7 +31,7 @@ class TextEncoder:
     encodes each text directly.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.spaces = self._spaces(json.loads(definition))
@@ -37,6 +39,7 @@ class TextEncoder:
         self.gap = self.letters[0x20]
         self.marks = {c: [t.id for t in self.model.tokenize(self.letters[ord(c)])] for c in ".,\n"} | {"": []}
         self.known: dict[str, bytes] = {}
+        self.remembered = remembered
 
     @staticmethod
     def _spaces(definition: dict) -> str | None:
@@ -68,7 +71,7 @@ class TextEncoder:
         line = bool(lead) and head[:1] == "\n"  # a line break before a word stands alone
         if line:
             head = head[1:]
-        if head.isalpha() and max(head) < "Ā":  # letters that keep their composition and case rules
+        if head.isalpha() and (head.isascii() or max(head) < "Ā"):  # letters that keep their composition and case rules
             if not lead:
                 head = head.lower()
             if not head.isascii():
@@ -98,8 +101,8 @@ class TextEncoder:
         words = self._words(text)
         if words is None:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > self.remembered:
+            self.known = dict(islice(self.known.items(), self.remembered // 5))
         ids = list(map(self.known.get, words))
         if None in ids:
             ids = [self._learn(w) if i is None else i for w, i in zip(words, ids)]
@@ -107,6 +110,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
+def text_encoder(definition: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The worker's encoder for a tokenizer file's content."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, remembered)
